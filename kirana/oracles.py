@@ -1,0 +1,7 @@
+"""DuckDB SQL stating what some jobs return, used to test the Spark plans.
+
+Each statement reads the landed tables registered as views under their own
+names (``customer_feed``, ``sales_clean``, ...).
+"""
+
+ORACLE_SQL: dict[str, str] = {}
