@@ -8,46 +8,48 @@ from kirana.plans.sql_rules import blank, category, date, dec, phone, trim
 
 DOMAIN = "store.example"
 
-CUSTOMERS_CTE = f"""
-c_std AS (
+def customers_cte(src: str = "customer_feed", p: str = "c") -> str:
+    return f"""
+{p}_std AS (
   SELECT customer_id, {trim('first_name')} AS first_name, {trim('last_name')} AS last_name, email,
          {phone(trim('phone'))} AS phone, {trim('city')} AS city,
          {date('registration_date')} AS registration_date, file_name, line_no
-  FROM customer_feed),
-c_dedup AS (
+  FROM {src}),
+{p}_dedup AS (
   SELECT customer_id, first_name, last_name, email, phone, city, registration_date,
          min({{'f': file_name, 'l': line_no}}) AS pos
-  FROM c_std GROUP BY ALL),
-c_pos AS (
-  SELECT file_name, line_no, count(*) AS n FROM customer_feed GROUP BY ALL),
-c_before AS (
+  FROM {p}_std GROUP BY ALL),
+{p}_pos AS (
+  SELECT file_name, line_no, count(*) AS n FROM {src} GROUP BY ALL),
+{p}_before AS (
   SELECT file_name, line_no,
          coalesce(sum(n) OVER (ORDER BY file_name, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS rb
-  FROM c_pos),
-c_filled AS (
+  FROM {p}_pos),
+{p}_filled AS (
   SELECT d.customer_id, d.first_name, d.last_name,
          {trim(f"CASE WHEN {blank('d.email')} THEN CASE WHEN NOT {blank('d.customer_id')} THEN 'unknown+' || {trim('d.customer_id')} || '@{DOMAIN}' ELSE 'unknown+row' || CAST(b.rb AS VARCHAR) || '@{DOMAIN}' END ELSE d.email END")} AS email,
          d.phone, d.city, d.registration_date, d.pos
-  FROM c_dedup d JOIN c_before b ON b.file_name = d.pos.f AND b.line_no = d.pos.l),
-clean_customers AS (
-  SELECT * FROM c_filled QUALIFY row_number() OVER (PARTITION BY email ORDER BY pos) = 1)
+  FROM {p}_dedup d JOIN {p}_before b ON b.file_name = d.pos.f AND b.line_no = d.pos.l),
+{p}_clean AS (
+  SELECT * FROM {p}_filled QUALIFY row_number() OVER (PARTITION BY email ORDER BY pos) = 1)
 """
 
-PRODUCTS_CTE = f"""
-p_std AS (
+def products_cte(src: str = "product_feed", p: str = "p") -> str:
+    return f"""
+{p}_std AS (
   SELECT product_id, {trim('product_name')} AS product_name, {category('category')} AS category,
          {dec('price')} AS price, {dec('stock_quantity')} AS stock, file_name, line_no
-  FROM product_feed),
-p_med AS (SELECT category, median(CAST(price AS DOUBLE)) AS med FROM p_std GROUP BY category),
-p_all AS (SELECT median(CAST(price AS DOUBLE)) AS med FROM p_std),
-p_imputed AS (
+  FROM {src}),
+{p}_med AS (SELECT category, median(CAST(price AS DOUBLE)) AS med FROM {p}_std GROUP BY category),
+{p}_all AS (SELECT median(CAST(price AS DOUBLE)) AS med FROM {p}_std),
+{p}_imputed AS (
   SELECT s.product_id, s.product_name, s.category,
          coalesce(s.price, CAST(m.med AS DECIMAL(18,4)), CAST(a.med AS DECIMAL(18,4))) AS price,
          coalesce(CAST(trunc(s.stock) AS BIGINT), 0) AS stock_quantity,
          {{'f': s.file_name, 'l': s.line_no}} AS pos
-  FROM p_std s LEFT JOIN p_med m ON m.category = s.category, p_all a),
-clean_products AS (
-  SELECT * FROM p_imputed QUALIFY row_number() OVER (PARTITION BY product_name, category ORDER BY pos) = 1)
+  FROM {p}_std s LEFT JOIN {p}_med m ON m.category = s.category, {p}_all a),
+{p}_clean AS (
+  SELECT * FROM {p}_imputed QUALIFY row_number() OVER (PARTITION BY product_name, category ORDER BY pos) = 1)
 """
 
 SALES_CTE = f"""
@@ -75,9 +77,9 @@ s_checked AS (
               WHEN f.quantity IS NULL THEN 'bad_quantity'
               WHEN f.unit_price IS NULL THEN 'bad_price' END AS reason
   FROM s_first f
-  LEFT JOIN (SELECT DISTINCT customer_id FROM clean_customers WHERE customer_id IS NOT NULL) c
+  LEFT JOIN (SELECT DISTINCT customer_id FROM c_clean WHERE customer_id IS NOT NULL) c
     ON c.customer_id = f.customer_id
-  LEFT JOIN (SELECT DISTINCT product_id FROM clean_products WHERE product_id IS NOT NULL) p
+  LEFT JOIN (SELECT DISTINCT product_id FROM p_clean WHERE product_id IS NOT NULL) p
     ON p.product_id = f.product_id),
 clean_sales AS (
   SELECT transaction_id, customer_id, product_id, quantity, unit_price, sale_date AS transaction_date, status,
@@ -86,23 +88,23 @@ clean_sales AS (
 """
 
 CLEAN_CUSTOMERS = f"""
-WITH {CUSTOMERS_CTE}
-SELECT customer_id, first_name, last_name, email, phone, city, registration_date FROM clean_customers
+WITH {customers_cte()}
+SELECT customer_id, first_name, last_name, email, phone, city, registration_date FROM c_clean
 """
 
 CLEAN_PRODUCTS = f"""
-WITH {PRODUCTS_CTE}
-SELECT product_id, product_name, category, price, stock_quantity FROM clean_products
+WITH {products_cte()}
+SELECT product_id, product_name, category, price, stock_quantity FROM p_clean
 """
 
 CLEAN_SALES = f"""
-WITH {CUSTOMERS_CTE}, {PRODUCTS_CTE}, {SALES_CTE}
+WITH {customers_cte()}, {products_cte()}, {SALES_CTE}
 SELECT transaction_id, customer_id, product_id, quantity, unit_price, transaction_date, status, subtotal
 FROM clean_sales
 """
 
 SALES_REJECTS = f"""
-WITH {CUSTOMERS_CTE}, {PRODUCTS_CTE}, {SALES_CTE},
+WITH {customers_cte()}, {products_cte()}, {SALES_CTE},
 tagged AS (
   SELECT s.*, c.reason AS first_reason, c.pos IS NOT NULL AS is_first
   FROM s_pos s LEFT JOIN s_checked c ON c.pos.f = s.file_name AND c.pos.l = s.line_no),
@@ -114,7 +116,7 @@ WHERE CASE WHEN is_first AND k = 1 THEN first_reason ELSE 'duplicate' END IS NOT
 """
 
 SPLIT_ORDERS = f"""
-WITH {CUSTOMERS_CTE}, {PRODUCTS_CTE}, {SALES_CTE}
+WITH {customers_cte()}, {products_cte()}, {SALES_CTE}
 SELECT transaction_id, customer_id, transaction_date AS order_date, status,
        CAST(sum(subtotal) AS DECIMAL(18,2)) AS total_amount
 FROM clean_sales GROUP BY transaction_id, customer_id, transaction_date, status
