@@ -4,7 +4,7 @@ The building blocks are common table expressions, so the sales statements
 can validate against the cleaned masters exactly as the jobs do.
 """
 
-from kirana.plans.sql_rules import blank, category, date, dec, phone, trim
+from kirana.plans.sql_rules import blank, category, date, dec, landing, phone, trim
 
 DOMAIN = "store.example"
 
@@ -121,3 +121,11 @@ SELECT transaction_id, customer_id, transaction_date AS order_date, status,
        CAST(sum(subtotal) AS DECIMAL(18,2)) AS total_amount
 FROM clean_sales GROUP BY transaction_id, customer_id, transaction_date, status
 """
+
+STREAM_DAILY_REVENUE = f"""
+WITH {customers_cte()}, {products_cte()}, {SALES_CTE}
+SELECT transaction_date AS day, count(*) AS lines, CAST(sum(subtotal) AS DECIMAL(28,2)) AS revenue
+FROM clean_sales
+WHERE date_diff('day', transaction_date, {landing('pos.f')}) <= 7
+GROUP BY transaction_date
+"""
