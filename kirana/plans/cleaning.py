@@ -75,7 +75,7 @@ def clean_customers(feed: DataFrame, domain: str = PLACEHOLDER_DOMAIN) -> Custom
         standard_date("registration_date").alias("registration_date"),
         *ORDER,
     )
-    deduped = drop_exact_duplicates(std, CUSTOMER_COLUMNS, ORDER).drop("copies")
+    deduped = drop_exact_duplicates(std, CUSTOMER_COLUMNS, ORDER)
     # A placeholder for a row with neither email nor id uses the number of
     # feed rows (copies included) before it in source order.
     before = rows_before(feed, ORDER, "_before")
@@ -86,7 +86,7 @@ def clean_customers(feed: DataFrame, domain: str = PLACEHOLDER_DOMAIN) -> Custom
     ).otherwise(F.concat(F.lit("unknown+row"), F.col("_before").cast("string"), F.lit("@" + domain)))
     filled = with_pos.withColumn(
         "email", trim_ws(F.when(is_blank("email"), placeholder).otherwise(F.col("email")))
-    ).drop("_before")
+    ).drop("_before", "copies")
     cleaned = first_per_key(filled, ["email"], list(ORDER))
     return CustomerCleaning(std, deduped, cleaned)
 
@@ -245,13 +245,18 @@ def quality_counters(
     orders: DataFrame,
     items: DataFrame,
 ) -> list[tuple[str, str, int, int]]:
-    """The data quality counters as (section, metric, value, compat_value)."""
-    c_raw = customer_feed.count()
-    c_dedup = customers.deduped.agg(
+    """The data quality counters as (section, metric, value, compat_value).
+
+    Feed row counts come from the copy counts the dedupe steps already
+    carry, so each stage is aggregated once.
+    """
+    c = customers.deduped.agg(
+        F.sum("copies").alias("raw"),
         F.count(F.lit(1)).alias("n"),
         F.count_if(is_blank("email")).alias("blank"),
         F.count_if(F.col("email").isNull()).alias("null"),
     ).first()
+    c_raw = int(c["raw"] or 0)
     c_loaded = customers.cleaned.count()
     p = products.parsed.agg(
         F.count(F.lit(1)).alias("n"),
@@ -259,7 +264,7 @@ def quality_counters(
         F.count_if(F.col("stock").isNull()).alias("no_stock"),
     ).first()
     p_loaded = products.cleaned.count()
-    s_raw = sales_feed.count()
+    s_raw = int(sales.positions.agg(F.sum("copies")).first()[0] or 0)
     s = sales.first_rows.agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("reason").isNotNull()).alias("bad")
     ).first()
@@ -268,8 +273,8 @@ def quality_counters(
     valid = s["n"] - s["bad"]
     return [
         ("customers", "customers_processed", c_raw, c_raw),
-        ("customers", "customers_exact_dupes_removed", c_raw - c_dedup["n"], c_raw - c_dedup["n"]),
-        ("customers", "customers_missing_emails_filled", c_dedup["blank"], c_dedup["blank"] + c_dedup["null"]),
+        ("customers", "customers_exact_dupes_removed", c_raw - c["n"], c_raw - c["n"]),
+        ("customers", "customers_missing_emails_filled", c["blank"], c["blank"] + c["null"]),
         ("customers", "customers_loaded", c_loaded, c_loaded),
         ("products", "products_processed", p["n"], p["n"]),
         ("products", "products_missing_price_imputed", p["no_price"], p["no_price"]),

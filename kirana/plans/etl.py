@@ -29,7 +29,6 @@ from kirana.functions.columns import landing_date, line_amount, truncate_to_long
 from kirana.operators.dedupe import first_per_key
 from kirana.operators.keys import assign_dense_keys, next_key
 from kirana.operators.upsert import upsert
-from kirana.session import materialize
 from kirana.plans.cleaning import (
     CustomerCleaning,
     ProductCleaning,
@@ -211,8 +210,8 @@ def run_etl(
 
     new_c = load_customers(cur_c, cust)
     new_p = load_products(cur_p, prod)
-    new_c = materialize(new_c)
-    new_p = materialize(new_p)
+    new_c = new_c.persist()
+    new_p = new_p.persist()
     new_o, new_i = load_orders_items(cust, prod, sales, new_c, new_p, cur_o, cur_i)
     orders_all, items_all = split_orders(sales.cleaned)
     counters = quality_counters(
@@ -223,7 +222,7 @@ def run_etl(
         replace={"customers": new_c, "products": new_p, "quality_report": report},
         append={"orders": new_o, "order_items": new_i},
     )
-    for df in (cust.cleaned, prod.cleaned, sales.first_rows):
+    for df in (cust.cleaned, prod.cleaned, sales.first_rows, new_c, new_p):
         df.unpersist()
     return store.read("orders").select(*ORDER_OUTPUT)
 

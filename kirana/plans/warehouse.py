@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from kirana.functions.columns import full_name_nullsafe, month_name
 from kirana.operators.dedupe import latest_per_key
 from kirana.operators.keys import assign_dense_keys, next_key
-from kirana.session import materialize
 from kirana.sources.store import TableStore
 
 DIM_CUSTOMER = ("customer_sk", "customer_id", "full_name", "email", "phone", "city")
@@ -150,15 +149,20 @@ def build_fact_sales(sales_clean: DataFrame, current: DataFrame | None = None) -
 
 # ----------------------------------------------------------------- audits
 def audit_star(tables: dict[str, DataFrame]) -> list[tuple[str, str, int]]:
-    """(table, column, violations) for null or repeated surrogate and business keys."""
+    """(table, column, violations) for null or repeated surrogate and business keys.
+
+    One aggregation per table; repeats are rows beyond the first of a value.
+    """
     out = []
     for name, df in tables.items():
-        for col in STAR_KEYS[name]:
-            r = df.agg(
-                F.count_if(F.col(col).isNull()).alias("nulls"),
-                (F.count(col) - F.count_distinct(col)).alias("repeats"),
-            ).first()
-            out.append((name, col, int(r["nulls"]) + int(r["repeats"])))
+        cols = STAR_KEYS[name]
+        aggs = []
+        for col in cols:
+            aggs += [F.count_if(F.col(col).isNull()).alias(f"n_{col}"), F.count(col).alias(f"c_{col}"),
+                     F.count_distinct(col).alias(f"d_{col}")]
+        r = df.agg(*aggs).first()
+        for col in cols:
+            out.append((name, col, int(r[f"n_{col}"]) + int(r[f"c_{col}"]) - int(r[f"d_{col}"])))
     return out
 
 
@@ -191,15 +195,19 @@ def load_star(store: TableStore, staging: Staging, reset: bool = False) -> dict[
     existing = store.current()
     cur = {t: (store.read(t) if t in existing else None) for t in STAR_TABLES}
     new = {
-        "dim_customer": materialize(build_dim_customer(staging.customers, cur["dim_customer"])),
-        "dim_product": materialize(build_dim_product(staging.products, cur["dim_product"])),
-        "dim_date": materialize(build_dim_date(staging.sales, cur["dim_date"])),
+        "dim_customer": build_dim_customer(staging.customers, cur["dim_customer"]).persist(),
+        "dim_product": build_dim_product(staging.products, cur["dim_product"]).persist(),
+        "dim_date": build_dim_date(staging.sales, cur["dim_date"]).persist(),
     }
-    new["fact_sales"] = materialize(build_fact_sales(staging.sales, cur["fact_sales"]))
-    bad = [a for a in audit_star(new) if a[2] > 0]
-    if bad:
-        raise StarIntegrityError(f"id columns break their rules, nothing published: {bad}")
-    store.write_all(replace=new)
+    new["fact_sales"] = build_fact_sales(staging.sales, cur["fact_sales"]).persist()
+    try:
+        bad = [a for a in audit_star(new) if a[2] > 0]
+        if bad:
+            raise StarIntegrityError(f"id columns break their rules, nothing published: {bad}")
+        store.write_all(replace=new)
+    finally:
+        for df in new.values():
+            df.unpersist()
     return {t: store.read(t) for t in STAR_TABLES}
 
 

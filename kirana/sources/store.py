@@ -33,37 +33,39 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._state: tuple[int, dict[str, list[str]]] | None = None
 
     # -- manifest -----------------------------------------------------------
-    def _manifest(self) -> DataFrame | None:
+    def _load(self) -> tuple[int, dict[str, list[str]]]:
+        """(latest version, table -> paths), read with one small job."""
+        if self._state is not None:
+            return self._state
         try:
-            m = self.spark.read.schema("table string, path string, run string, version bigint").json(
-                f"{self.root}/_manifest"
+            rows = (
+                self.spark.read.schema("table string, path string, run string, version bigint")
+                .json(f"{self.root}/_manifest")
+                .collect()
             )
         except AnalysisException:
-            return None
-        return m
+            rows = []
+        latest = max((r["version"] for r in rows), default=0)
+        tables: dict[str, list[str]] = {}
+        for r in sorted(rows, key=lambda r: r["path"] or ""):
+            if r["version"] == latest and r["table"]:
+                tables.setdefault(r["table"], []).append(r["path"])
+        self._state = (latest, tables)
+        return self._state
+
+    def refresh(self) -> None:
+        """Forget the cached manifest, e.g. after another writer published."""
+        self._state = None
 
     def current(self) -> dict[str, list[str]]:
         """Published table name -> data paths, from the latest manifest."""
-        m = self._manifest()
-        if m is None:
-            return {}
-        latest = m.agg(F.max("version")).first()[0]
-        if latest is None:
-            return {}
-        rows = m.where((F.col("version") == latest) & (F.col("table") != "")).collect()
-        out: dict[str, list[str]] = {}
-        for r in sorted(rows, key=lambda r: r["path"]):
-            out.setdefault(r["table"], []).append(r["path"])
-        return out
+        return dict(self._load()[1])
 
     def version(self) -> int:
-        m = self._manifest()
-        if m is None:
-            return 0
-        v = m.agg(F.max("version")).first()[0]
-        return int(v or 0)
+        return self._load()[0]
 
     # -- reading and writing -------------------------------------------------
     def exists(self, name: str) -> bool:
@@ -93,6 +95,7 @@ class TableStore:
             .write.mode("errorifexists")
             .json(f"{self.root}/_manifest/version={version}")
         )
+        self._state = (version, {t: list(ps) for t, ps in tables.items()})
         return version
 
     def publish(self, replaced: Mapping[str, str], appended: Mapping[str, str] | None = None) -> int:
