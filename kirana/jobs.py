@@ -281,6 +281,10 @@ def warehouse_incremental(spark: SparkSession, data_dir: str, cutoff: str = "202
     return warehouse.warehouse_incremental(store, staging(spark, data_dir), cutoff)["dim_customer"]
 
 
+def quarantined_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.quarantined_sales(staging(spark, data_dir).sales)
+
+
 def staging_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.staging_constraint_audit(spark, staging(spark, data_dir))
 

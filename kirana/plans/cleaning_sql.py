@@ -129,3 +129,11 @@ FROM clean_sales
 WHERE date_diff('day', transaction_date, {landing('pos.f')}) <= 7
 GROUP BY transaction_date
 """
+
+STREAM_LATE_SALES = f"""
+WITH {customers_cte()}, {products_cte()}, {SALES_CTE}
+SELECT transaction_id, customer_id, product_id, quantity, unit_price, transaction_date, status, subtotal,
+       pos.f AS file_name, pos.l AS line_no
+FROM clean_sales
+WHERE date_diff('day', transaction_date, {landing('pos.f')}) > 7
+"""

@@ -23,6 +23,7 @@ from kirana.functions.columns import (
     standard_phone,
     trim_ws,
 )
+from kirana.operators.sequence import previous_value
 from kirana.sources.feeds import ORDER, SALES_COLUMNS
 
 
@@ -177,16 +178,19 @@ def late_sales_report(sales_feed: DataFrame, max_days: int = 7) -> DataFrame:
 
 
 def product_price_changes(product_feed: DataFrame) -> DataFrame:
-    """Price changes per product across feed files (first price included)."""
+    """Price changes per product across feed files (first price included).
+
+    The previous price comes from :func:`previous_value`, which splits a
+    product with very many lines across tasks.
+    """
     rows = (
         product_feed.where(~is_blank("product_id"))
         .select(trim_ws("product_id").alias("product_id"), "file_name", "line_no", plain_decimal("price").alias("price"))
         .where(F.col("price").isNotNull())
         .distinct()
     )
-    w = Window.partitionBy("product_id").orderBy("file_name", "line_no")
     return (
-        rows.withColumn("previous_price", F.lag("price").over(w))
+        previous_value(rows, "product_id", ["file_name", "line_no"], "price", "previous_price")
         .where(F.col("previous_price").isNull() | (F.col("price") != F.col("previous_price")))
         .select("product_id", "file_name", "line_no", "price", "previous_price")
     )

@@ -114,6 +114,19 @@ def fact_rows(sales_clean: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, quarantined
 
 
+def quarantined_sales(sales_clean: DataFrame) -> DataFrame:
+    """Sales held back from the fact, with the first missing field as reason."""
+    _, held = fact_rows(sales_clean)
+    reason = (
+        F.when(F.col("customer_id").isNull(), "missing_customer")
+        .when(F.col("product_id").isNull(), "missing_product")
+        .otherwise("missing_sale_ts")
+    )
+    return held.select(
+        "sale_id", "customer_id", "product_id", "sale_ts", "quantity", "amount", "extracted_at", reason.alias("reason")
+    )
+
+
 # ------------------------------------------------------------------ loads
 def merge_dimension(current: DataFrame | None, rows: DataFrame, business_key: str, sk: str, columns) -> DataFrame:
     """Upsert ``rows`` (one per business key) into a dimension snapshot.

@@ -35,8 +35,6 @@ fact_sales AS (
   WHERE r.customer_id IS NOT NULL AND r.product_id IS NOT NULL AND r.sale_ts IS NOT NULL)
 """
 
-BUILD_FACT_SALES_NO_KEY = f"WITH {STAR_CTE} SELECT * FROM fact_sales"
-
 WAREHOUSE_REFRESH = f"""
 WITH {STAR_CTE}
 SELECT 'dim_customer' AS table_name, count(*) AS row_count FROM dim_customer
@@ -189,3 +187,14 @@ UNION ALL SELECT 'sales_clean', 'sale_id', 'max_length', count_if(length(sale_id
 UNION ALL SELECT 'sales_clean', 'customer_id', 'max_length', count_if(length(customer_id) > 50) FROM sales_clean
 UNION ALL SELECT 'sales_clean', 'product_id', 'max_length', count_if(length(product_id) > 50) FROM sales_clean
 """
+
+QUARANTINED_SALES = f"""
+WITH {STAR_CTE}
+SELECT sale_id, r.customer_id, r.product_id, r.sale_ts, r.quantity, r.amount, r.extracted_at,
+       CASE WHEN r.customer_id IS NULL THEN 'missing_customer'
+            WHEN r.product_id IS NULL THEN 'missing_product' ELSE 'missing_sale_ts' END AS reason
+FROM (SELECT sale_id, arg_max({{'customer_id': customer_id, 'product_id': product_id, 'sale_ts': sale_ts,
+                                'quantity': quantity, 'amount': amount, 'extracted_at': extracted_at}}, extracted_at) AS r
+      FROM sales_clean WHERE sale_id IS NOT NULL GROUP BY sale_id)
+WHERE r.customer_id IS NULL OR r.product_id IS NULL OR r.sale_ts IS NULL
+"""

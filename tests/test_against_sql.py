@@ -26,6 +26,7 @@ CASES = {
     "warehouse_refresh": warehouse_sql.WAREHOUSE_REFRESH,
     "staging_constraint_audit": warehouse_sql.STAGING_CONSTRAINT_AUDIT,
     "orphan_facts": warehouse_sql.ORPHAN_FACTS,
+    "quarantined_sales": warehouse_sql.QUARANTINED_SALES,
     "sales_kpis": warehouse_sql.SALES_KPIS,
     "top_customers": warehouse_sql.TOP_CUSTOMERS,
     "category_revenue": warehouse_sql.CATEGORY_REVENUE,
@@ -64,7 +65,7 @@ CASES = {
 TIE_SENSITIVE = {
     "warehouse_refresh", "sales_kpis", "category_revenue", "ytd_revenue", "price_band_revenue", "daily_revenue",
     "rolling_revenue_7d", "quarterly_category_revenue", "top_products_per_category", "rfm_measures",
-    "cohort_retention", "co_purchased_pairs", "top_customers", "orphan_facts",
+    "cohort_retention", "co_purchased_pairs", "top_customers", "orphan_facts", "quarantined_sales",
 }
 
 _CON = {}

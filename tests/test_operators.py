@@ -69,3 +69,18 @@ def test_upsert_matches_null_keys(spark):
     out = upsert(target, batch, ["name", "cat"], ["price"], "id", ["file_name", "line_no"])
     assert [tuple(r) for r in out.collect()] == [(1, None, "c", 7)]
     assert out.where(F.col("id") > 1).count() == 0
+
+
+def test_previous_value_across_partitions_with_hot_key(spark):
+    from kirana.operators.sequence import previous_value
+
+    rows = [("hot", f"f{i // 50:03d}", i, i % 7) for i in range(600)] + [("cold", "f000", 1, 5), ("cold", "f001", 1, 6)]
+    df = spark.createDataFrame(rows, "k string, file string, line int, v int")
+    for parts in (1, 4, 13):
+        got = {(r.k, r.file, r.line): r.previous for r in previous_value(df, "k", ["file", "line"], "v", num_partitions=parts).collect()}
+        want = {}
+        for key in ("hot", "cold"):
+            seq = sorted(r for r in rows if r[0] == key)
+            for i, r in enumerate(seq):
+                want[r[:3]] = seq[i - 1][3] if i else None
+        assert got == want
