@@ -34,6 +34,7 @@ from kirana.functions.columns import (
     truncate_to_long,
 )
 from kirana.operators.dedupe import drop_exact_duplicates, first_per_key
+from kirana.operators.fill import impute_median
 from kirana.operators.keys import rows_before
 from kirana.sources.feeds import CUSTOMER_COLUMNS, ORDER, SALES_COLUMNS
 
@@ -95,7 +96,6 @@ def clean_customers(feed: DataFrame, domain: str = PLACEHOLDER_DOMAIN) -> Custom
 @dataclass
 class ProductCleaning:
     parsed: DataFrame   # every feed row with category, price and stock parsed
-    medians: DataFrame  # median price per canonical category
     cleaned: DataFrame  # one row per (product_name, category)
 
     @property
@@ -113,22 +113,16 @@ def clean_products(feed: DataFrame) -> ProductCleaning:
         plain_decimal("stock_quantity").alias("stock"),
         *ORDER,
     )
-    medians = parsed.groupBy("category").agg(F.median(F.col("price").cast("double")).alias("_median"))
-    overall = parsed.agg(F.median(F.col("price").cast("double"))).first()[0]
-    imputed = parsed.join(medians, "category", "left").select(
+    imputed = impute_median(parsed, "price", "category").select(
         "product_id",
         "product_name",
         "category",
-        F.coalesce(
-            F.col("price"),
-            F.col("_median").cast("decimal(18,4)"),
-            F.lit(overall).cast("decimal(18,4)"),
-        ).alias("price"),
+        "price",
         F.coalesce(truncate_to_long("stock"), F.lit(0).cast("bigint")).alias("stock_quantity"),
         *ORDER,
     )
     cleaned = first_per_key(imputed, ["product_name", "category"], list(ORDER))
-    return ProductCleaning(parsed, medians, cleaned)
+    return ProductCleaning(parsed, cleaned)
 
 
 # -------------------------------------------------------------------- sales

@@ -23,6 +23,7 @@ from kirana.functions.columns import (
     standard_phone,
     trim_ws,
 )
+from kirana.operators.audit import TableRules, check_constraints, union_all
 from kirana.operators.sequence import previous_value
 from kirana.sources.feeds import ORDER, SALES_COLUMNS
 
@@ -239,36 +240,15 @@ def constraint_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     ``tables`` holds customers, products, orders and order_items.
     """
     c, p, o, i = tables["customers"], tables["products"], tables["orders"], tables["order_items"]
-    rules: list[DataFrame] = []
-
-    def not_null(name, df, cols):
-        wide = df.agg(*[F.count_if(F.col(x).isNull()).alias(x) for x in cols])
-        for x in cols:
-            rules.append(wide.select(F.lit(name).alias("table_name"), F.lit("not_null").alias("rule"),
-                                     F.lit(x).alias("columns"), F.col(x).cast("bigint").alias("violations")))
-
-    def unique(name, df, cols):
-        counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-        rules.append(counts.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("v")).select(
-            F.lit(name).alias("table_name"), F.lit("unique").alias("rule"),
-            F.lit(",".join(cols)).alias("columns"), F.col("v").cast("bigint").alias("violations")))
-
-    def references(name, df, col, parent, parent_col):
-        orphans = df.join(parent.select(F.col(parent_col).alias(col)).distinct(), col, "left_anti")
-        rules.append(orphans.agg(F.count(F.lit(1)).alias("v")).select(
-            F.lit(name).alias("table_name"), F.lit("references").alias("rule"),
-            F.lit(col).alias("columns"), F.col("v").cast("bigint").alias("violations")))
-
-    not_null("customers", c, ["first_name", "last_name", "email"])
-    not_null("products", p, ["product_name", "category", "price"])
-    not_null("orders", o, ["customer_id", "order_date", "total_amount"])
-    not_null("order_items", i, ["order_id", "product_id", "quantity", "unit_price", "subtotal"])
-    unique("customers", c, ["email"])
-    unique("products", p, ["product_name", "category"])
-    references("orders", o, "customer_id", c, "customer_id")
-    references("order_items", i, "order_id", o, "order_id")
-    references("order_items", i, "product_id", p, "product_id")
-    out = rules[0]
-    for r in rules[1:]:
-        out = out.unionByName(r)
-    return out
+    frames = []
+    frames += check_constraints("customers", c, TableRules(
+        not_null=["first_name", "last_name", "email"], unique=[["email"]]))
+    frames += check_constraints("products", p, TableRules(
+        not_null=["product_name", "category", "price"], unique=[["product_name", "category"]]))
+    frames += check_constraints("orders", o, TableRules(
+        not_null=["customer_id", "order_date", "total_amount"],
+        references=[("customer_id", c, "customer_id", "customers")]))
+    frames += check_constraints("order_items", i, TableRules(
+        not_null=["order_id", "product_id", "quantity", "unit_price", "subtotal"],
+        references=[("order_id", o, "order_id", "orders"), ("product_id", p, "product_id", "products")]))
+    return union_all(frames)

@@ -15,13 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kirana.functions.columns import full_name_strict, month_name, price_band, year_range
+from kirana.operators.fill import running_total
 
 
 # ------------------------------------------------------- operational layer
-def _line_revenue() -> F.Column:
-    return (F.col("quantity") * F.col("unit_price")).cast("double")
-
-
 def purchase_history(
     customers: DataFrame, orders: DataFrame, items: DataFrame, min_orders: int = 2, spent_over: float = 5000
 ) -> DataFrame:
@@ -83,14 +80,14 @@ def monthly_trend(orders: DataFrame, items: DataFrame, year: int = 2024) -> Data
             F.sum(F.col("quantity") * F.col("unit_price")).alias("_rev"),
         )
     )
-    running = Window.orderBy("_m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        monthly.select(
+        running_total(monthly, "_rev", ["_m"], name="_cum")
+        .select(
             "_m",
             "month_name",
             "total_orders",
             F.col("_rev").cast("double").alias("monthly_revenue"),
-            F.sum("_rev").over(running).cast("double").alias("cumulative_revenue"),
+            F.col("_cum").cast("double").alias("cumulative_revenue"),
         )
         .orderBy("_m")
         .drop("_m")
@@ -173,14 +170,14 @@ def ytd_revenue(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
         .groupBy("year", "month", "month_name")
         .agg(F.sum("_rev").alias("_rev"))
     )
-    ytd = Window.partitionBy("year").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        monthly.select(
+        running_total(monthly, "_rev", ["month"], by=["year"], name="_cum")
+        .select(
             "year",
             "month",
             "month_name",
             F.col("_rev").cast("decimal(22,2)").alias("monthly_revenue"),
-            F.sum("_rev").over(ytd).cast("decimal(22,2)").alias("cumulative_revenue"),
+            F.col("_cum").cast("decimal(22,2)").alias("cumulative_revenue"),
         )
         .orderBy("year", "month")
         .drop("month")

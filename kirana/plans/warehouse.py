@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.functions.columns import full_name_nullsafe, month_name
+from kirana.operators.audit import TableRules, check_constraints, union_all
 from kirana.operators.dedupe import latest_per_key
+from kirana.operators.fill import fill_defaults, require
 from kirana.operators.keys import assign_dense_keys, next_key
 from kirana.sources.store import TableStore
 
@@ -29,6 +31,10 @@ DIM_PRODUCT = ("product_sk", "product_id", "name", "category", "price", "currenc
 DIM_DATE = ("date_sk", "date_id", "day", "month", "year", "quarter", "month_name")
 FACT_SALES = ("sales_sk", "sale_id", "customer_id", "product_id", "date_id", "quantity", "amount")
 STAR_TABLES = ("dim_customer", "dim_product", "dim_date", "fact_sales")
+# Defaults applied when loading the star: a missing price is 0, currency INR,
+# an unknown active flag true; a sale without quantity counts 1, without amount 0.
+PRODUCT_DEFAULTS = {"price": 0, "currency": "INR", "active": True}
+FACT_DEFAULTS = {"quantity": 1, "amount": 0}
 STAR_KEYS = {
     "dim_customer": ("customer_sk", "customer_id"),
     "dim_product": ("product_sk", "product_id"),
@@ -59,20 +65,14 @@ def customer_rows(customers_clean: DataFrame) -> DataFrame:
 def product_rows(products_clean: DataFrame) -> DataFrame:
     """Latest staged version per product_id with price, currency and active defaults."""
     latest = latest_per_key(
-        products_clean.where(F.col("product_id").isNotNull()).select(
-            "product_id", "name", "category", "price", "currency", "active", "extracted_at"
+        require(products_clean, ["product_id"]).select(
+            "product_id", "name", "category", F.col("price").cast("decimal(12,2)").alias("price"),
+            "currency", "active", "extracted_at",
         ),
         ["product_id"],
         "extracted_at",
     )
-    return latest.select(
-        "product_id",
-        "name",
-        "category",
-        F.coalesce("price", F.lit(0).cast("decimal(12,2)")).cast("decimal(12,2)").alias("price"),
-        F.coalesce("currency", F.lit("INR")).alias("currency"),
-        F.coalesce("active", F.lit(True)).alias("active"),
-    )
+    return fill_defaults(latest.drop("extracted_at"), PRODUCT_DEFAULTS)
 
 
 def date_rows(sales_clean: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def fact_rows(sales_clean: DataFrame) -> tuple[DataFrame, DataFrame]:
     quarantined rather than loaded.
     """
     latest = latest_per_key(
-        sales_clean.where(F.col("sale_id").isNotNull()).select(
+        require(sales_clean, ["sale_id"]).select(
             "sale_id", "customer_id", "product_id", "sale_ts", "quantity", "amount", "extracted_at"
         ),
         ["sale_id"],
@@ -103,13 +103,16 @@ def fact_rows(sales_clean: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     bad = F.col("customer_id").isNull() | F.col("product_id").isNull() | F.col("sale_ts").isNull()
     quarantined = latest.where(bad)
-    good = latest.where(~bad).select(
-        "sale_id",
-        "customer_id",
-        "product_id",
-        F.to_date("sale_ts").alias("date_id"),
-        F.coalesce("quantity", F.lit(1).cast("decimal(12,2)")).cast("decimal(12,2)").alias("quantity"),
-        F.coalesce("amount", F.lit(0).cast("decimal(12,2)")).cast("decimal(12,2)").alias("amount"),
+    good = fill_defaults(
+        latest.where(~bad).select(
+            "sale_id",
+            "customer_id",
+            "product_id",
+            F.to_date("sale_ts").alias("date_id"),
+            F.col("quantity").cast("decimal(12,2)").alias("quantity"),
+            F.col("amount").cast("decimal(12,2)").alias("amount"),
+        ),
+        FACT_DEFAULTS,
     )
     return good, quarantined
 
@@ -253,80 +256,31 @@ def warehouse_incremental(store: TableStore, staging: Staging, cutoff: str = "20
 
 
 # ---------------------------------------------------- staging rules audit
-STAGING_RULES = (
-    ("customers_clean", "customer_id", "not_null", None),
-    ("products_clean", "product_id", "not_null", None),
-    ("sales_clean", "sale_id", "not_null", None),
-    ("sales_clean", "customer_id", "not_null", None),
-    ("sales_clean", "product_id", "not_null", None),
-    ("sales_clean", "sale_ts", "not_null", None),
-    ("customers_clean", "customer_id", "unique", None),
-    ("products_clean", "product_id", "unique", None),
-    ("sales_clean", "sale_id", "unique", None),
-    ("customers_clean", "customer_id", "max_length", 50),
-    ("customers_clean", "email", "max_length", 200),
-    ("customers_clean", "phone", "max_length", 50),
-    ("customers_clean", "city", "max_length", 100),
-    ("products_clean", "product_id", "max_length", 50),
-    ("products_clean", "name", "max_length", 200),
-    ("products_clean", "category", "max_length", 100),
-    ("products_clean", "currency", "max_length", 10),
-    ("sales_clean", "sale_id", "max_length", 50),
-    ("sales_clean", "customer_id", "max_length", 50),
-    ("sales_clean", "product_id", "max_length", 50),
-)
+STAGING_RULES = {
+    "customers_clean": TableRules(
+        not_null=["customer_id"], unique=[["customer_id"]],
+        max_length={"customer_id": 50, "email": 200, "phone": 50, "city": 100},
+    ),
+    "products_clean": TableRules(
+        not_null=["product_id"], unique=[["product_id"]],
+        max_length={"product_id": 50, "name": 200, "category": 100, "currency": 10},
+    ),
+    "sales_clean": TableRules(
+        not_null=["sale_id", "customer_id", "product_id", "sale_ts"], unique=[["sale_id"]],
+        max_length={"sale_id": 50, "customer_id": 50, "product_id": 50},
+    ),
+}
 
 
 def staging_constraint_audit(spark: SparkSession, staging: Staging) -> DataFrame:
-    """Violations per (table, column, rule) of the staging extracts.
-
-    One aggregation pass per table computes the null and length rules; each
-    unique rule is a grouped count of repeated values (partial aggregation
-    keeps hot values cheap).
-    """
+    """Violations per (table, column, rule) of the staging extracts, before loading."""
     frames = {"customers_clean": staging.customers, "products_clean": staging.products, "sales_clean": staging.sales}
-    results: list[DataFrame] = []
+    checks = []
     for table, df in frames.items():
-        rules = [r for r in STAGING_RULES if r[0] == table]
-        aggs = []
-        for _, col, rule, limit in rules:
-            if rule == "not_null":
-                aggs.append(F.count_if(F.col(col).isNull()).alias(f"{col}|{rule}"))
-            elif rule == "max_length":
-                aggs.append(F.count_if(F.length(col) > limit).alias(f"{col}|{rule}"))
-        if aggs:
-            wide = df.agg(*aggs)
-            results.append(
-                wide.select(
-                    F.explode(
-                        F.array(*[
-                            F.struct(
-                                F.lit(table).alias("table_name"),
-                                F.lit(a.split("|")[0]).alias("column_name"),
-                                F.lit(a.split("|")[1]).alias("rule"),
-                                F.col(f"`{a}`").cast("bigint").alias("violations"),
-                            )
-                            for a in wide.columns
-                        ])
-                    ).alias("r")
-                ).select("r.*")
-            )
-        for _, col, rule, _limit in rules:
-            if rule == "unique":
-                counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-                results.append(
-                    counts.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("violations"))
-                    .select(
-                        F.lit(table).alias("table_name"),
-                        F.lit(col).alias("column_name"),
-                        F.lit(rule).alias("rule"),
-                        F.col("violations").cast("bigint"),
-                    )
-                )
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+        checks += check_constraints(table, df, STAGING_RULES[table])
+    return union_all(checks).select(
+        "table_name", F.col("columns").alias("column_name"), "rule", "violations"
+    )
 
 
 def orphan_facts(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
