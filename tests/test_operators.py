@@ -84,3 +84,51 @@ def test_previous_value_across_partitions_with_hot_key(spark):
             for i, r in enumerate(seq):
                 want[r[:3]] = seq[i - 1][3] if i else None
         assert got == want
+
+
+def test_fill_require_impute(spark):
+    from decimal import Decimal
+
+    from kirana.operators.fill import fill_defaults, impute_median, require
+
+    df = spark.createDataFrame(
+        [("a", None, None), ("a", Decimal("1.00"), "x"), ("a", Decimal("2.00"), None), ("a", Decimal("10.00"), None),
+         ("a", Decimal("20.00"), None), ("b", None, "y"), (None, Decimal("7.00"), None)],
+        "g string, price decimal(12,2), cur string",
+    )
+    filled = fill_defaults(df, {"price": 0, "cur": "INR"})
+    assert filled.dtypes == df.dtypes
+    assert filled.where("price IS NULL OR cur IS NULL").count() == 0
+    assert require(df, ["price", "cur"]).count() == 1
+    imputed = {(r.g, r.price) for r in impute_median(df, "price", "g").collect()}
+    assert ("a", Decimal("6.00")) in imputed
+    assert ("b", Decimal("7.00")) in imputed
+    assert (None, Decimal("7.00")) in imputed
+
+
+def test_split_by_references_and_running_total(spark):
+    from kirana.operators.fill import running_total, split_by_references
+
+    sales = spark.createDataFrame([("c1", "p1"), ("c2", "p1"), ("c1", "p9"), (None, "p1")], "c string, p string")
+    customers = spark.createDataFrame([("c1",), ("c1",)], "c string")
+    products = spark.createDataFrame([("p1",)], "p string")
+    kept, rejected = split_by_references(sales, [("c", customers, "c"), ("p", products, "p")])
+    assert sorted(map(tuple, kept.collect())) == [("c1", "p1")]
+    assert rejected.count() == 3
+    months = spark.createDataFrame([(2023, 12, 5), (2024, 1, 1), (2024, 2, 2)], "y int, m int, v int")
+    got = sorted(tuple(r) for r in running_total(months, "v", ["m"], by=["y"]).collect())
+    assert got == [(2023, 12, 5, 5), (2024, 1, 1, 1), (2024, 2, 2, 3)]
+
+
+def test_check_constraints(spark):
+    from kirana.operators.audit import TableRules, check_constraints, union_all
+
+    parent = spark.createDataFrame([(1,), (2,)], "id long")
+    child = spark.createDataFrame(
+        [(1, "a@x", "n"), (1, "a@x", None), (3, None, "m"), (None, "bb@x", "k")], "pid long, email string, name string"
+    )
+    rules = TableRules(not_null=["name", "email"], unique=[["email"]], references=[("pid", parent, "id", "parent")],
+                       max_length={"email": 3})
+    got = {(r.rule, r.columns): r.violations for r in union_all(check_constraints("t", child, rules)).collect()}
+    assert got == {("not_null", "name"): 1, ("not_null", "email"): 1, ("max_length", "email"): 1,
+                   ("unique", "email"): 2, ("references", "pid"): 2}
