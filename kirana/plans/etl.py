@@ -41,6 +41,7 @@ from kirana.plans.cleaning import (
     split_orders,
 )
 from kirana.sources.feeds import CUSTOMER_COLUMNS, ORDER, PRODUCT_COLUMNS, SALES_COLUMNS, read_feed
+from kirana.sources.schemas import OPERATIONAL
 from kirana.sources.store import TableStore
 
 CUSTOMER_TABLE = ("customer_id", "first_name", "last_name", "email", "phone", "city", "registration_date")
@@ -202,11 +203,10 @@ def run_etl(
     sales.first_rows = sales.first_rows.persist()
     sales.cleaned = sales.first_rows.where(F.col("reason").isNull()).transform(_clean_rows)
 
-    existing = store.current()
-    cur_c = store.read("customers") if "customers" in existing else None
-    cur_p = store.read("products") if "products" in existing else None
-    cur_o = store.read("orders") if "orders" in existing else None
-    cur_i = store.read("order_items") if "order_items" in existing else None
+    # Tables are created empty when absent; an upsert into an empty table is
+    # a first load (keys from 1 in source order).
+    tables = store.ensure(OPERATIONAL)
+    cur_c, cur_p, cur_o, cur_i = (tables[t] for t in ("customers", "products", "orders", "order_items"))
 
     new_c = load_customers(cur_c, cust)
     new_p = load_products(cur_p, prod)

@@ -120,6 +120,16 @@ class TableStore:
         appended = {name: self.stage(name, df, run) for name, df in (append or {}).items()}
         return self.publish(replaced, appended)
 
+    def ensure(self, schemas) -> dict[str, DataFrame]:
+        """Create every table of ``schemas`` (name -> StructType) that is absent, empty.
+
+        Existing tables are left as they are.  Returns all of them as read.
+        """
+        missing = {n: s for n, s in schemas.items() if n not in self.current()}
+        if missing:
+            self.write_all(replace={n: self.spark.createDataFrame([], s) for n, s in missing.items()})
+        return {n: self.read(n) for n in schemas}
+
     def reset(self, names) -> int:
         """Publish a state in which ``names`` are dropped (empty)."""
         drop = set(names)
