@@ -177,9 +177,25 @@ def clean_sales(feed: DataFrame, customers: DataFrame, products: DataFrame) -> S
     ``customers`` and ``products`` are the cleaned masters (their
     ``customer_id`` / ``product_id`` columns are compared exactly).
     """
+    return clean_sales_from_positions(sales_positions(feed), customers, products)
+
+
+def sales_positions(feed: DataFrame) -> DataFrame:
+    """Standardized sales lines, one row per feed position with its copy count.
+
+    Re-landed copies share a position; a partial aggregation collapses them
+    before the shuffle, however many copies there are.
+    """
     std = _standardize_sales(feed)
-    # Re-landed copies share a position; collapse them first (partial agg).
-    positions = std.groupBy(*SALES_COLUMNS, *ORDER).agg(F.count(F.lit(1)).alias("copies"))
+    return std.groupBy(*SALES_COLUMNS, *ORDER).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def clean_sales_from_positions(positions: DataFrame, customers: DataFrame, products: DataFrame) -> SalesCleaning:
+    """:func:`clean_sales` from standardized positions with their copy counts.
+
+    Useful when the positions are persisted once and shared by the kept rows,
+    the rejects and the counters.
+    """
     exact = drop_exact_duplicates(positions, SALES_COLUMNS, ORDER).drop("copies")
     first = first_per_key(exact, ["transaction_id"], list(ORDER))
     first_rows = validate_sales(first, customers.select("customer_id"), products.select("product_id"))

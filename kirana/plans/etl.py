@@ -10,7 +10,8 @@ Stored tables:
   status, and the source transaction_id, which makes reloads idempotent;
 * ``order_items`` order_item_id (generated), order_id, product_id, quantity,
   unit_price, subtotal;
-* ``quality_report`` the data quality counters of the run.
+* ``quality_report`` the data quality counters of the run;
+* ``sales_rejects`` every sales line of the run that was not loaded, with its reason.
 
 Generated keys are dense integers.  A first load numbers rows in the source
 order of the row that was kept; later loads continue after the current
@@ -35,9 +36,10 @@ from kirana.plans.cleaning import (
     SalesCleaning,
     clean_customers,
     clean_products,
-    clean_sales,
+    clean_sales_from_positions,
     quality_counters,
     quality_report_frame,
+    sales_positions,
     split_orders,
 )
 from kirana.sources.feeds import CUSTOMER_COLUMNS, ORDER, PRODUCT_COLUMNS, SALES_COLUMNS, read_feed
@@ -199,7 +201,8 @@ def run_etl(
     prod = clean_products(feeds.products)
     cust.cleaned = cust.cleaned.persist()
     prod.cleaned = prod.cleaned.persist()
-    sales = clean_sales(feeds.sales, cust.cleaned, prod.cleaned)
+    positions = sales_positions(feeds.sales).persist()
+    sales = clean_sales_from_positions(positions, cust.cleaned, prod.cleaned)
     sales.first_rows = sales.first_rows.persist()
     sales.cleaned = sales.first_rows.where(F.col("reason").isNull()).transform(_clean_rows)
 
@@ -219,10 +222,10 @@ def run_etl(
     )
     report = quality_report_frame(spark, counters, generated_at)
     store.write_all(
-        replace={"customers": new_c, "products": new_p, "quality_report": report},
+        replace={"customers": new_c, "products": new_p, "quality_report": report, "sales_rejects": sales.rejects},
         append={"orders": new_o, "order_items": new_i},
     )
-    for df in (cust.cleaned, prod.cleaned, sales.first_rows, new_c, new_p):
+    for df in (cust.cleaned, prod.cleaned, sales.positions, sales.first_rows, new_c, new_p):
         df.unpersist()
     return store.read("orders").select(*ORDER_OUTPUT)
 

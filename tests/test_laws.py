@@ -29,6 +29,12 @@ def test_rejects_plus_kept_equal_feed(spark, small):
     assert kept + rejected == jobs.feeds(spark, small).sales.count()
 
 
+def test_run_etl_writes_rejects(spark, small):
+    store = jobs.etl_store(spark, small)
+    got = sorted(map(tuple, store.read("sales_rejects").collect()))
+    assert got == sorted(map(tuple, jobs.sales_rejects(spark, small).collect()))
+
+
 def test_quality_report_counters(spark, small):
     rows = {r.metric: r for r in jobs.quality_report(spark, small).collect()}
     assert len(rows) == 13
