@@ -36,9 +36,11 @@ def _prefix_sums(
 ) -> DataFrame:
     """Add ``name`` = total weight of the rows before each row in ``order``."""
     cols = _order_exprs(order)
-    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # range partitions; merged partitions stay in order, so numbering holds.
+    spread = df.repartitionByRange(num_partitions, *cols) if num_partitions else df.repartitionByRange(*cols)
     ranged = (
-        df.repartitionByRange(parts, *cols)
+        spread
         .sortWithinPartitions(*cols)
         .withColumn("_kid", F.monotonically_increasing_id())
     )

@@ -31,10 +31,10 @@ def previous_value(
 
     ``order`` must be unique within a key.  The first row of a key gets null.
     """
-    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(
-        df.repartitionByRange(parts, key, *order).withColumn("_piece", F.spark_partition_id())
+    spread = (
+        df.repartitionByRange(num_partitions, key, *order) if num_partitions else df.repartitionByRange(key, *order)
     )
+    ranged = materialize(spread.withColumn("_piece", F.spark_partition_id()))
     in_piece = Window.partitionBy(key, "_piece").orderBy(*order)
     local = ranged.withColumn("_lag", F.lag(value).over(in_piece)).withColumn(
         "_is_first", F.row_number().over(in_piece) == 1
