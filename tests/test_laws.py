@@ -241,3 +241,15 @@ def test_import_and_append_catalog(spark, small):
     after = appended.agg(F.sum(F.greatest(size, F.lit(0)))).first()[0]
     assert after - before == known
     assert appended.count() == imported.count()
+
+
+def test_missing_feed_fails_before_any_write(spark, small, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    from kirana.plans.etl import read_feeds
+
+    with pytest.raises(AnalysisException):
+        read_feeds(spark, f"{small}/customer_feed.parquet", str(tmp_path / "absent.parquet"),
+                   f"{small}/sales_feed.parquet")
+    store = TableStore(spark, scratch_dir(spark, "missing-test"))
+    assert store.current() == {}
