@@ -32,12 +32,14 @@ def _path(data_dir: str, table: str) -> str:
 
 
 def feeds(spark: SparkSession, data_dir: str) -> etl.Feeds:
+    """The three landed feeds of a data folder (fails at once if one is missing)."""
     return etl.read_feeds(
         spark, _path(data_dir, "customer_feed"), _path(data_dir, "product_feed"), _path(data_dir, "sales_feed")
     )
 
 
 def staging(spark: SparkSession, data_dir: str) -> warehouse.Staging:
+    """The three staging extracts of a data folder."""
     return warehouse.read_staging(
         spark, _path(data_dir, "customers_clean"), _path(data_dir, "products_clean"), _path(data_dir, "sales_clean")
     )
@@ -75,10 +77,12 @@ def _ops(spark, data_dir):
 
 # ------------------------------------------------------------- cleaning
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer feed cleaned: trimmed, standard phones and dates, placeholder emails, one row per email."""
     return cleaning.clean_customers(feeds(spark, data_dir).customers).result
 
 
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product feed cleaned: canonical categories, parsed numbers, median-imputed prices, one row per name and category."""
     return cleaning.clean_products(feeds(spark, data_dir).products).result
 
 
@@ -90,19 +94,23 @@ def _sales(spark, data_dir) -> cleaning.SalesCleaning:
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales lines kept after dedupe and validation against the cleaned masters, with subtotals."""
     return _sales(spark, data_dir).result
 
 
 def sales_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sales line that cleaning drops, with the first reason that applies."""
     return _sales(spark, data_dir).rejects
 
 
 def split_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned sales grouped into orders with their total amount."""
     orders, _items = cleaning.split_orders(_sales(spark, data_dir).cleaned)
     return orders
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data quality counters of the end-to-end load."""
     return etl_store(spark, data_dir).read("quality_report")
 
 
@@ -134,15 +142,18 @@ def load_products(spark: SparkSession, data_dir: str, cutoff: str = "2022-12-31"
 
 
 def load_orders_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order items as loaded by the end-to-end run, keyed to stored orders and products."""
     return etl_store(spark, data_dir).read("order_items")
 
 
 def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End-to-end load into a fresh store; returns the stored orders."""
     store = TableStore(spark, scratch_dir(spark, "etl-run"))
     return etl.run_etl(spark, feeds(spark, data_dir), store)
 
 
 def etl_rerun_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The end-to-end load run twice on the same feeds; the second run adds nothing."""
     store = TableStore(spark, scratch_dir(spark, "etl-rerun"))
     f = feeds(spark, data_dir)
     etl.run_etl(spark, f, store)
@@ -151,32 +162,39 @@ def etl_rerun_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------- feed mappings
 def standard_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw phone text with its standard form."""
     return profiling.standard_phones(feeds(spark, data_dir).customers)
 
 
 def standard_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw date text of the customer and sales feeds with its date."""
     f = feeds(spark, data_dir)
     return profiling.standard_dates(f.customers, f.sales)
 
 
 def canonical_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw category text with its canonical label."""
     return profiling.canonical_categories(feeds(spark, data_dir).products)
 
 
 def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw numeric text of the product and sales feeds with its number."""
     f = feeds(spark, data_dir)
     return profiling.parse_amounts(f.products, f.sales)
 
 
 def category_median_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median list price per canonical category and overall, as used for imputation."""
     return profiling.category_median_prices(feeds(spark, data_dir).products)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of identical raw sales lines that occur more than once."""
     return profiling.exact_duplicates(feeds(spark, data_dir).sales)
 
 
 def shared_email_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emails carried by more than one customer id."""
     return profiling.shared_email_customers(feeds(spark, data_dir).customers)
 
 
@@ -190,177 +208,217 @@ def _feed_tables(spark, data_dir):
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact nulls, blanks, distinct values and longest value of every raw feed column."""
     return profiling.column_profile(_feed_tables(spark, data_dir))
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact rows and nulls with sketch-based distinct estimates for every raw feed column."""
     return profiling.approx_column_profile(_feed_tables(spark, data_dir))
 
 
 def file_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, re-landed lines and bad values per sales landing file."""
     return profiling.file_quality_profile(feeds(spark, data_dir).sales)
 
 
 def late_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per landing day and how many arrived late for their sale date."""
     return profiling.late_sales_report(feeds(spark, data_dir).sales)
 
 
 def product_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each list price change of a product across the product feed files."""
     return profiling.product_price_changes(feeds(spark, data_dir).products)
 
 
 def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products holding at least one percent of the sales lines, found with a frequent-items sketch."""
     return profiling.approx_heavy_products(feeds(spark, data_dir).sales)
 
 
 def sample_sales_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A small uniform random sample of lines from every sales landing file."""
     return profiling.sample_sales_audit(feeds(spark, data_dir).sales)
 
 
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule violations of the loaded operational tables."""
     return profiling.constraint_audit(_ops(spark, data_dir))
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids grouped into clusters that share an email or a phone."""
     return analytics.customer_identity_clusters(feeds(spark, data_dir).customers)
 
 
 def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted canonical category for every cleaned product, learnt from product names."""
     return analytics.category_classifier(cleaning.clean_products(feeds(spark, data_dir).products).result)
 
 
 # ------------------------------------------------- operational reports
 def purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat customers above a spend threshold, with order count and total spent."""
     t = _ops(spark, data_dir)
     return reports.purchase_history(t["customers"], t["orders"], t["order_items"])
 
 
 def category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products sold, units and revenue per category above a revenue threshold."""
     t = _ops(spark, data_dir)
     return reports.category_sales(t["products"], t["order_items"])
 
 
 def monthly_trend(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """Orders and revenue per month of one year with a running total."""
     t = _ops(spark, data_dir)
     return reports.monthly_trend(t["orders"], t["order_items"], year)
 
 
 def city_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, orders and buying customers per customer city."""
     t = _ops(spark, data_dir)
     return reports.city_revenue(t["customers"], t["orders"], t["order_items"])
 
 
 def status_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and order value per month and status."""
     return reports.status_mix_monthly(_ops(spark, data_dir)["orders"])
 
 
 # ------------------------------------------------------------ warehouse
 def build_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer dimension built from the staged customers."""
     return warehouse.build_dim_customer(staging(spark, data_dir).customers)
 
 
 def build_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product dimension with price, currency and active defaults."""
     return warehouse.build_dim_product(staging(spark, data_dir).products)
 
 
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date dimension over the days on which sales happened."""
     return warehouse.build_dim_date(staging(spark, data_dir).sales)
 
 
 def build_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales fact: latest version per sale, quarantined rows left out."""
     return warehouse.build_fact_sales(staging(spark, data_dir).sales)
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full reset and reload of the star schema; returns row counts per table."""
     store = TableStore(spark, scratch_dir(spark, "star-refresh"))
     return warehouse.warehouse_refresh(store, staging(spark, data_dir))
 
 
 def warehouse_incremental(spark: SparkSession, data_dir: str, cutoff: str = "2024-01-01 00:00:00") -> DataFrame:
+    """Star loaded from early extracts, then upserted with later ones; returns the customer dimension."""
     store = TableStore(spark, scratch_dir(spark, "star-incremental"))
     return warehouse.warehouse_incremental(store, staging(spark, data_dir), cutoff)["dim_customer"]
 
 
 def quarantined_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales held back from the fact because their latest version lacks a key field."""
     return warehouse.quarantined_sales(staging(spark, data_dir).sales)
 
 
 def staging_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule violations of the staging extracts, checked before loading."""
     return warehouse.staging_constraint_audit(spark, staging(spark, data_dir))
 
 
 def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts whose customer or product has no dimension row."""
     t = _star(spark, data_dir)
     return warehouse.orphan_facts(t["fact_sales"], t["dim_customer"], t["dim_product"])
 
 
 def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline revenue, sales, customers and products of the fact."""
     return reports.sales_kpis(_star(spark, data_dir)["fact_sales"])
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers with the largest spend, named from the dimension."""
     t = _star(spark, data_dir)
     return reports.top_customers(t["fact_sales"], t["dim_customer"])
 
 
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, quantity and products per dimension category."""
     t = _star(spark, data_dir)
     return reports.category_revenue(t["fact_sales"], t["dim_product"])
 
 
 def ytd_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue with a year-to-date running total."""
     t = _star(spark, data_dir)
     return reports.ytd_revenue(t["fact_sales"], t["dim_date"])
 
 
 def price_band_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and products per list-price band."""
     t = _star(spark, data_dir)
     return reports.price_band_revenue(t["fact_sales"], t["dim_product"])
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, revenue and quantity per sale date."""
     return reports.daily_revenue(_star(spark, data_dir)["fact_sales"])
 
 
 def rolling_revenue_7d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue and trailing seven-day revenue for every day of the sales period."""
     return reports.rolling_revenue(_star(spark, data_dir)["fact_sales"], 7)
 
 
 def quarterly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, quantity and sales per year, quarter and category."""
     t = _star(spark, data_dir)
     return reports.quarterly_category_revenue(t["fact_sales"], t["dim_date"], t["dim_product"])
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best-selling products by revenue within each category."""
     t = _star(spark, data_dir)
     return reports.top_products_per_category(t["fact_sales"], t["dim_product"])
 
 
 def rfm_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value per customer."""
     return reports.rfm_measures(_star(spark, data_dir)["fact_sales"])
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly activity of customers grouped by their first purchase month."""
     return reports.cohort_retention(_star(spark, data_dir)["fact_sales"])
 
 
 def co_purchased_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product pairs bought by many of the same customers."""
     return analytics.co_purchased_pairs(_star(spark, data_dir)["fact_sales"])
 
 
 def customer_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k-means segments of customers by recency, frequency and monetary value."""
     return analytics.customer_segments(_star(spark, data_dir)["fact_sales"])
 
 
 def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue history with a trend and seasonality forecast."""
     return analytics.monthly_revenue_forecast(_star(spark, data_dir)["fact_sales"])
 
 
 def approx_distinct_customers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based count of distinct buying customers per month."""
     return reports.approx_distinct_customers_monthly(_star(spark, data_dir)["fact_sales"])
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate sale amount quantiles per category."""
     t = _star(spark, data_dir)
     return reports.approx_amount_quantiles(t["fact_sales"], t["dim_product"])
 
@@ -371,24 +429,29 @@ def _landed_catalog(spark, data_dir):
 
 
 def import_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog documents imported with a declared schema and typed review dates."""
     store = TableStore(spark, scratch_dir(spark, "catalog"))
     store.write_all(replace={"catalog": catalog.import_catalog(_landed_catalog(spark, data_dir))})
     return store.read("catalog")
 
 
 def find_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog products of a category priced below a cap."""
     return catalog.find_products(_landed_catalog(spark, data_dir))
 
 
 def unnest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per catalog review with its product."""
     return catalog.unnest_reviews(_landed_catalog(spark, data_dir))
 
 
 def top_rated_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose mean review rating reaches a threshold."""
     return catalog.top_rated_products(_landed_catalog(spark, data_dir))
 
 
 def append_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog with the review feed appended to each product's document."""
     docs = catalog.import_catalog(_landed_catalog(spark, data_dir))
     reviews = spark.read.parquet(_path(data_dir, "review_feed"))
     store = TableStore(spark, scratch_dir(spark, "catalog"))
@@ -397,16 +460,20 @@ def append_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean catalog price and document count per category."""
     return catalog.category_prices(_landed_catalog(spark, data_dir))
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review counts per category and rating."""
     return catalog.rating_histogram(_landed_catalog(spark, data_dir))
 
 
 def spec_key_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Specification keys per category with document and distinct value counts."""
     return catalog.spec_key_usage(_landed_catalog(spark, data_dir))
 
 
 def review_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly review counts and mean rating per product."""
     return catalog.review_monthly_stats(catalog.import_catalog(_landed_catalog(spark, data_dir)))
