@@ -325,6 +325,17 @@ def quarantined_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.quarantined_sales(staging(spark, data_dir).sales)
 
 
+def warehouse_from_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star schema fed from the cleaned feeds instead of staging extracts; row counts per table."""
+    f = feeds(spark, data_dir)
+    cust = cleaning.clean_customers(f.customers).cleaned
+    prod = cleaning.clean_products(f.products).cleaned
+    sales = cleaning.clean_sales(f.sales, cust, prod).cleaned
+    stage = warehouse.staging_from_cleaned(cust, prod, sales)
+    store = TableStore(spark, scratch_dir(spark, "star-from-feeds"))
+    return warehouse.warehouse_refresh(store, stage)
+
+
 def staging_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule violations of the staging extracts, checked before loading."""
     return warehouse.staging_constraint_audit(spark, staging(spark, data_dir))

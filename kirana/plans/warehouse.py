@@ -235,6 +235,40 @@ def warehouse_refresh(store: TableStore, staging: Staging) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def staging_from_cleaned(
+    customers: DataFrame, products: DataFrame, sales: DataFrame, extracted_at: str | None = None
+) -> Staging:
+    """Shape the cleaned feeds as staging extracts, so the star can be fed from them.
+
+    Customer and product codes become the business keys; a sale's id is its
+    transaction id, its timestamp the sale date at midnight and its amount the
+    subtotal.  Every row is stamped with ``extracted_at`` (default: now).
+    """
+    stamp = F.lit(extracted_at).cast("timestamp_ntz") if extracted_at else F.localtimestamp()
+    cust = customers.select(
+        "customer_id", "first_name", "last_name", "email", "phone", "city", stamp.alias("extracted_at")
+    )
+    prod = products.select(
+        "product_id",
+        F.col("product_name").alias("name"),
+        "category",
+        F.col("price").cast("decimal(12,2)").alias("price"),
+        F.lit(None).cast("string").alias("currency"),
+        F.lit(None).cast("boolean").alias("active"),
+        stamp.alias("extracted_at"),
+    )
+    sale = sales.select(
+        F.col("transaction_id").alias("sale_id"),
+        "customer_id",
+        "product_id",
+        F.col("transaction_date").cast("timestamp_ntz").alias("sale_ts"),
+        F.col("quantity").cast("decimal(12,2)").alias("quantity"),
+        F.col("subtotal").cast("decimal(12,2)").alias("amount"),
+        stamp.alias("extracted_at"),
+    )
+    return Staging(cust, prod, sale)
+
+
 def split_staging(staging: Staging, cutoff: str) -> tuple[Staging, Staging]:
     """Staging rows extracted before ``cutoff`` and those at or after it."""
     ts = F.lit(cutoff).cast("timestamp_ntz")

@@ -253,3 +253,20 @@ def test_missing_feed_fails_before_any_write(spark, small, tmp_path):
                    f"{small}/sales_feed.parquet")
     store = TableStore(spark, scratch_dir(spark, "missing-test"))
     assert store.current() == {}
+
+
+def test_star_fed_from_feeds_agrees_with_operational_revenue(spark, small):
+    from kirana.plans import cleaning
+
+    f = jobs.feeds(spark, small)
+    cust = cleaning.clean_customers(f.customers).cleaned
+    prod = cleaning.clean_products(f.products).cleaned
+    sales = cleaning.clean_sales(f.sales, cust, prod).cleaned
+    store = TableStore(spark, scratch_dir(spark, "bridge-test"))
+    star = warehouse.load_star(store, warehouse.staging_from_cleaned(cust, prod, sales, "2025-01-01"), reset=True)
+    star_revenue = star["fact_sales"].agg(F.sum("amount")).first()[0]
+    ops_revenue = jobs.etl_store(spark, small).read("orders").agg(F.sum("total_amount")).first()[0]
+    assert star_revenue == ops_revenue
+    assert star["fact_sales"].count() == jobs.etl_store(spark, small).read("orders").count()
+    counts = {r.table_name: r.row_count for r in jobs.warehouse_from_feeds(spark, small).collect()}
+    assert counts["fact_sales"] == sales.count()
