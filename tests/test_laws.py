@@ -270,3 +270,21 @@ def test_star_fed_from_feeds_agrees_with_operational_revenue(spark, small):
     assert star["fact_sales"].count() == jobs.etl_store(spark, small).read("orders").count()
     counts = {r.table_name: r.row_count for r in jobs.warehouse_from_feeds(spark, small).collect()}
     assert counts["fact_sales"] == sales.count()
+
+
+def test_results_do_not_depend_on_partition_count(spark, small):
+    from kirana.plans.etl import run_etl
+
+    f = jobs.feeds(spark, small)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            store = TableStore(spark, scratch_dir(spark, f"parts-{parts}"))
+            run_etl(spark, f, store)
+            results.append({t: sorted(map(tuple, store.read(t).collect()))
+                            for t in ("customers", "products", "orders", "order_items", "sales_rejects")})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
