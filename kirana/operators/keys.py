@@ -93,6 +93,44 @@ def rows_before(df: DataFrame, order: Sequence[str], name: str = "rows_before")
     return _prefix_sums(weights, order, name, "_w", None).drop("_w")
 
 
+def rows_before_in_files(
+    df: DataFrame, targets: DataFrame, file_col: str = "file_name", line_col: str = "line_no",
+    name: str = "rows_before",
+) -> DataFrame:
+    """:func:`rows_before` for the positions in ``targets`` only.
+
+    Rows before a position are the rows of all earlier files plus the rows of
+    its own file with a smaller line.  The first part needs only one row per
+    file; the second ranks the lines of the files that hold a target, so the
+    whole table is never range-partitioned when few positions are asked for.
+    """
+    per_file = df.groupBy(file_col).agg(F.count(F.lit(1)).alias("_fn"))
+    offsets = per_file.select(
+        file_col,
+        F.coalesce(
+            F.sum("_fn").over(Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_foff"),
+    )
+    wanted_files = targets.select(file_col).distinct()
+    subset = df.join(wanted_files, file_col, "left_semi")
+    ranked = rows_before(subset, [file_col, line_col], "_sub")
+    sub_offsets = subset.groupBy(file_col).agg(F.count(F.lit(1)).alias("_fn")).select(
+        file_col,
+        F.coalesce(
+            F.sum("_fn").over(Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_soff"),
+    )
+    within = ranked.join(sub_offsets, file_col).select(
+        file_col, line_col, (F.col("_sub") - F.col("_soff")).alias("_within")
+    )
+    return (
+        targets.select(file_col, line_col).distinct()
+        .join(within, [file_col, line_col])
+        .join(offsets, file_col)
+        .select(file_col, line_col, (F.col("_foff") + F.col("_within")).alias(name))
+    )
+
+
 def next_key(df: DataFrame, key: str) -> int:
     """One more than the largest key of ``df`` (1 for an empty table)."""
     current = df.agg(F.max(key)).first()[0]

@@ -35,7 +35,7 @@ from kirana.functions.columns import (
 )
 from kirana.operators.dedupe import drop_exact_duplicates, first_per_key
 from kirana.operators.fill import impute_median
-from kirana.operators.keys import rows_before
+from kirana.operators.keys import rows_before_in_files
 from kirana.sources.feeds import CUSTOMER_COLUMNS, ORDER, SALES_COLUMNS
 
 PLACEHOLDER_DOMAIN = "store.example"
@@ -79,7 +79,8 @@ def clean_customers(feed: DataFrame, domain: str = PLACEHOLDER_DOMAIN) -> Custom
     deduped = drop_exact_duplicates(std, CUSTOMER_COLUMNS, ORDER)
     # A placeholder for a row with neither email nor id uses the number of
     # feed rows (copies included) before it in source order.
-    before = rows_before(feed, ORDER, "_before")
+    targets = deduped.where(is_blank("email") & is_blank("customer_id")).select(*ORDER)
+    before = rows_before_in_files(feed, targets, name="_before")
     with_pos = deduped.join(before, list(ORDER), "left")
     placeholder = F.when(
         ~is_blank("customer_id"),

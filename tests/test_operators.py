@@ -132,3 +132,15 @@ def test_check_constraints(spark):
     got = {(r.rule, r.columns): r.violations for r in union_all(check_constraints("t", child, rules)).collect()}
     assert got == {("not_null", "name"): 1, ("not_null", "email"): 1, ("max_length", "email"): 1,
                    ("unique", "email"): 2, ("references", "pid"): 2}
+
+
+def test_rows_before_in_files_matches_full_ranking(spark):
+    from kirana.operators.keys import rows_before_in_files
+
+    rows = [(f"f{f}", line) for f in range(6) for line in range(2, 2 + (f * 7) % 11)]
+    rows += [("f2", 3), ("f2", 3), ("f5", 2)]
+    df = spark.createDataFrame(rows, "file_name string, line_no int")
+    full = {(r.file_name, r.line_no): r.rows_before for r in rows_before(df, ["file_name", "line_no"]).collect()}
+    targets = spark.createDataFrame([("f2", 3), ("f5", 3), ("f5", 3), ("f1", 2)], "file_name string, line_no int")
+    got = {(r.file_name, r.line_no): r.rows_before for r in rows_before_in_files(df, targets).collect()}
+    assert got == {k: full[k] for k in [("f2", 3), ("f5", 3), ("f1", 2)]}
