@@ -42,12 +42,29 @@ LANDED_CATALOG_SCHEMA = T.StructType([
 CATALOG_COLUMNS = tuple(f.name for f in CATALOG_SCHEMA.fields)
 
 
+# Review date texts: a UTC instant with a trailing Z, or a plain day.
+_REVIEW_INSTANT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})Z$"
+_REVIEW_DAY = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+
+
 def review_date(text: Column) -> Column:
-    """A review date text as ``timestamp_ntz`` (null when not a known format)."""
-    return F.coalesce(
-        F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")).cast("timestamp_ntz"),
-        F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("timestamp_ntz"),
+    """A review date text as ``timestamp_ntz`` (null when not a known format).
+
+    The value is built from its fields, so the session time zone (and its
+    daylight-saving gaps) never shifts it; impossible dates give null.
+    """
+    def field(pattern: str, i: int) -> Column:
+        return F.regexp_extract(text, pattern, i).cast("int")
+
+    instant = F.when(
+        text.rlike(_REVIEW_INSTANT),
+        F.try_make_timestamp_ntz(*[field(_REVIEW_INSTANT, i) for i in range(1, 7)]),
+    )
+    day = F.when(
+        text.rlike(_REVIEW_DAY),
+        F.try_make_timestamp_ntz(*[field(_REVIEW_DAY, i) for i in range(1, 4)], F.lit(0), F.lit(0), F.lit(0)),
     )
+    return F.coalesce(instant, day)
 
 
 def read_landed_catalog(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

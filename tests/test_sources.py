@@ -45,3 +45,18 @@ def test_json_array_catalog_with_declared_schema(spark, tmp_path):
     assert dates == [dt.datetime(2024, 1, 5), dt.datetime(2024, 1, 6, 10, 11, 12), None]
     assert got["SKU-1"].specs == {"ram": "8GB"}
     assert got["SKU-2"].reviews is None and got["SKU-2"].specs == {}
+
+
+def test_review_dates_ignore_session_time_zone(spark):
+    from pyspark.sql import functions as F
+
+    from kirana.plans.catalog import review_date
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.createDataFrame([("2024-03-10T02:30:00Z",), ("2024-03-10",), ("2024-02-30",)], "s string")
+        got = [r[0] for r in df.select(review_date(F.col("s"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 3, 10), None]
