@@ -42,7 +42,7 @@ from kirana.plans.cleaning import (
     sales_positions,
     split_orders,
 )
-from kirana.sources.feeds import CUSTOMER_COLUMNS, ORDER, PRODUCT_COLUMNS, SALES_COLUMNS, read_feed
+from kirana.sources.feeds import CUSTOMER_COLUMNS, ORDER, PRODUCT_COLUMNS, SALES_COLUMNS, read_csv_feed, read_feed
 from kirana.sources.schemas import OPERATIONAL
 from kirana.sources.store import TableStore
 
@@ -69,6 +69,15 @@ def read_feeds(spark: SparkSession, customer_path: str, product_path: str, sales
     )
 
 
+def read_csv_feeds(spark: SparkSession, customer_dir: str, product_dir: str, sales_dir: str) -> Feeds:
+    """Read three folders of raw CSV landing files (every column as text)."""
+    return Feeds(
+        read_csv_feed(spark, customer_dir, CUSTOMER_COLUMNS),
+        read_csv_feed(spark, product_dir, PRODUCT_COLUMNS),
+        read_csv_feed(spark, sales_dir, SALES_COLUMNS),
+    )
+
+
 def batch_split(feed: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
     """Rows landed on or before ``cutoff`` (a date) and the rows after it."""
     day = landing_date("file_name")

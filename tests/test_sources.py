@@ -1,6 +1,7 @@
 """Readers: raw CSV landing files and JSON catalog documents (made-up rows)."""
 
 import datetime as dt
+from decimal import Decimal
 import json
 
 from kirana.plans.catalog import import_catalog, read_landed_catalog
@@ -60,3 +61,38 @@ def test_review_dates_ignore_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 3, 10), None]
+
+
+def test_end_to_end_load_from_csv_folders(spark, tmp_path):
+    # Made-up customers, products and sales as raw CSV landing files.
+    from kirana.plans.etl import read_csv_feeds, run_etl
+    from kirana.session import scratch_dir
+    from kirana.sources.store import TableStore
+
+    def land(folder, name, text):
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / name).write_text(text)
+
+    land("c", "customers_20240101_000.csv",
+         "customer_id,first_name,last_name,email,phone,city,registration_date\n"
+         "C001,Asha,Rao,asha@x.example,9876543210,Pune,2024-01-05\n"
+         "C002,Ben,K,,+91 98765 43211,Goa,15/01/2024\n"
+         "C001,Asha,Rao,asha@x.example,9876543210,Pune,2024-01-05\n")
+    land("p", "products_20240101_000.csv",
+         "product_id,product_name,category,price,stock_quantity\n"
+         "P001,Kettle,HOME & KITCHEN,1000,5\nP002,Mug,home & kitchen,,2.7\n")
+    land("s", "sales_20240102_000.csv",
+         "transaction_id,customer_id,product_id,quantity,unit_price,transaction_date,status\n"
+         "T001,C001,P001,2,100.50,2024-01-02,Completed\n"
+         "T002,C002,P002,1,1000,01/03/2024,\n"
+         "T003,C009,P001,1,10,2024-01-02,Completed\n")
+    feeds = read_csv_feeds(spark, str(tmp_path / "c"), str(tmp_path / "p"), str(tmp_path / "s"))
+    store = TableStore(spark, scratch_dir(spark, "csv-etl"))
+    orders = sorted(tuple(r) for r in run_etl(spark, feeds, store).collect())
+    assert orders == [
+        (1, 1, dt.date(2024, 1, 2), Decimal("201.00"), "Completed"),
+        (2, 2, dt.date(2024, 1, 3), Decimal("1000.00"), "Pending"),
+    ]
+    emails = sorted(r.email for r in store.read("customers").collect())
+    assert emails == ["asha@x.example", "unknown+C002@store.example"]
+    assert [r.reason for r in store.read("sales_rejects").collect()] == ["unknown_customer"]
