@@ -227,17 +227,32 @@ def clean_sales_from_positions(positions: DataFrame, customers: DataFrame, produ
 
 
 # ------------------------------------------------------------------- orders
-def split_orders(cleaned_sales: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Orders (one per transaction, customer, date and status) and items."""
-    orders = cleaned_sales.groupBy("transaction_id", "customer_id", "transaction_date", "status").agg(
-        F.sum("subtotal").cast("decimal(18,2)").alias("total_amount")
-    ).select(
-        "transaction_id",
-        "customer_id",
-        F.col("transaction_date").alias("order_date"),
-        "status",
-        "total_amount",
-    )
+def split_orders(cleaned_sales: DataFrame, one_line_per_transaction: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Orders (one per transaction, customer, date and status) and items.
+
+    Cleaned sales keep one line per transaction, so an order is that line
+    with its subtotal as total and no shuffle is needed.  For sales with
+    several lines per transaction pass ``one_line_per_transaction=False`` to
+    sum the subtotals per order.
+    """
+    if one_line_per_transaction:
+        orders = cleaned_sales.select(
+            "transaction_id",
+            "customer_id",
+            F.col("transaction_date").alias("order_date"),
+            "status",
+            F.col("subtotal").cast("decimal(18,2)").alias("total_amount"),
+        )
+    else:
+        orders = cleaned_sales.groupBy("transaction_id", "customer_id", "transaction_date", "status").agg(
+            F.sum("subtotal").cast("decimal(18,2)").alias("total_amount")
+        ).select(
+            "transaction_id",
+            "customer_id",
+            F.col("transaction_date").alias("order_date"),
+            "status",
+            "total_amount",
+        )
     items = cleaned_sales.select(
         "transaction_id", "product_id", "quantity", "unit_price", "subtotal",
         *[c for c in ORDER if c in cleaned_sales.columns],

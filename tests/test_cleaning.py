@@ -124,3 +124,11 @@ def test_split_orders_and_counters(spark):
     assert got["products_missing_stock_defaulted"] == (1, 1)
     assert got["sales_dupes_removed"] == (3, 3)
     assert got["sales_fk_missing_dropped"] == (5, 8)
+
+
+def test_split_orders_projection_equals_aggregation(spark):
+    cf, pf, sf = customers(spark), products(spark), sales(spark)
+    s = clean_sales(sf, clean_customers(cf).cleaned, clean_products(pf).cleaned)
+    fast, _ = split_orders(s.cleaned)
+    general, _ = split_orders(s.cleaned, one_line_per_transaction=False)
+    assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, general.collect()))
