@@ -63,7 +63,9 @@ class ReviewStream:
         new = batch.dropDuplicates(["review_id"])
         earlier = self.received(before=batch_id)
         if earlier is not None:
-            new = new.join(earlier.select("review_id"), "review_id", "left_anti")
+            # Only this batch's ids are looked up in the history of received reviews.
+            hits = earlier.select("review_id").join(new.select("review_id"), "review_id", "left_semi")
+            new = new.join(hits, "review_id", "left_anti")
         new.write.mode("overwrite").parquet(f"{self.reviews_dir}/batch_id={batch_id}")
         if self.publish_every_batch:
             self.publish()
