@@ -81,6 +81,11 @@ def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_customers(feeds(spark, data_dir).customers).result
 
 
+def customer_latest_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned customers with contact details from each email's latest feed line."""
+    return cleaning.latest_customer_attributes(cleaning.clean_customers(feeds(spark, data_dir).customers))
+
+
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product feed cleaned: canonical categories, parsed numbers, median-imputed prices, one row per name and category."""
     return cleaning.clean_products(feeds(spark, data_dir).products).result

@@ -57,6 +57,7 @@ REJECT_REASONS = (
 class CustomerCleaning:
     standardized: DataFrame  # every feed row after trim and standardization
     deduped: DataFrame       # after the exact dedupe (first position kept)
+    filled: DataFrame        # deduped rows with placeholder emails, trimmed email
     cleaned: DataFrame       # one row per email, with file_name and line_no
 
     @property
@@ -90,7 +91,24 @@ def clean_customers(feed: DataFrame, domain: str = PLACEHOLDER_DOMAIN) -> Custom
         "email", trim_ws(F.when(is_blank("email"), placeholder).otherwise(F.col("email")))
     ).drop("_before", "copies")
     cleaned = first_per_key(filled, ["email"], list(ORDER))
-    return CustomerCleaning(std, deduped, cleaned)
+    return CustomerCleaning(std, deduped, filled, cleaned)
+
+
+def latest_customer_attributes(cleaning: CustomerCleaning) -> DataFrame:
+    """One row per email: id and names from its first row, contact details from its latest.
+
+    Later feed lines for a known email are updates, so phone, city and
+    registration date come from the email's last row in source order (nulls
+    included), while the customer id and names stay those of its first row.
+    """
+    pos = F.struct(*ORDER)
+    return cleaning.filled.groupBy("email").agg(
+        F.min_by(F.struct("customer_id", "first_name", "last_name"), pos).alias("_first"),
+        F.max_by(F.struct("phone", "city", "registration_date"), pos).alias("_last"),
+    ).select(
+        "_first.customer_id", "_first.first_name", "_first.last_name", "email",
+        "_last.phone", "_last.city", "_last.registration_date",
+    )
 
 
 # ----------------------------------------------------------------- products

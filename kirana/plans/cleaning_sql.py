@@ -137,3 +137,12 @@ SELECT transaction_id, customer_id, product_id, quantity, unit_price, transactio
 FROM clean_sales
 WHERE date_diff('day', transaction_date, {landing('pos.f')}) > 7
 """
+
+CUSTOMER_LATEST_ATTRIBUTES = f"""
+WITH {customers_cte()}
+SELECT f.customer_id, f.first_name, f.last_name, email, l.phone, l.city, l.registration_date
+FROM (SELECT email,
+             arg_min({{'customer_id': customer_id, 'first_name': first_name, 'last_name': last_name}}, pos) AS f,
+             arg_max({{'phone': phone, 'city': city, 'registration_date': registration_date}}, pos) AS l
+      FROM c_filled GROUP BY email)
+"""

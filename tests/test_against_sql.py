@@ -9,6 +9,7 @@ from kirana.plans import catalog_sql, cleaning_sql, etl_sql, profiling_sql, ware
 CASES = {
     "clean_customers": cleaning_sql.CLEAN_CUSTOMERS,
     "clean_products": cleaning_sql.CLEAN_PRODUCTS,
+    "customer_latest_attributes": cleaning_sql.CUSTOMER_LATEST_ATTRIBUTES,
     "clean_sales": cleaning_sql.CLEAN_SALES,
     "sales_rejects": cleaning_sql.SALES_REJECTS,
     "split_orders": cleaning_sql.SPLIT_ORDERS,
