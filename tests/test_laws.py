@@ -288,3 +288,20 @@ def test_results_do_not_depend_on_partition_count(spark, small):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_store_ensure_and_reset(spark):
+    from kirana.sources.schemas import OPERATIONAL
+
+    store = TableStore(spark, scratch_dir(spark, "ensure-test"))
+    tables = store.ensure(OPERATIONAL)
+    assert {t: df.count() for t, df in tables.items()} == {t: 0 for t in OPERATIONAL}
+    assert store.read("orders").schema.names == OPERATIONAL["orders"].names
+    store.write_all(replace={}, append={"orders": spark.createDataFrame(
+        [(1, 1, None, None, "Pending", "T1")], OPERATIONAL["orders"].simpleString().replace("not null", ""))})
+    again = store.ensure(OPERATIONAL)
+    assert again["orders"].count() == 1
+    store.reset(["orders", "order_items"])
+    assert set(store.current()) == {"customers", "products"}
+    reopened = TableStore(spark, store.root)
+    assert set(reopened.current()) == {"customers", "products"}
