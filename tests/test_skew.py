@@ -41,3 +41,19 @@ def test_hot_customer_and_many_copies_match_sql(spark, tmp_path):
         got, want = spark_rows(df), duck_rows(con, sql)
         assert got == want, diff(got, want)
     assert out.result.count() + out.rejects.count() == len(sales)
+
+
+def test_heavy_products_on_skewed_feed(spark):
+    from kirana.plans.profiling import approx_heavy_products
+
+    # One product holds a third of the lines, ten hold 2% each, the rest are rare.
+    ids = ["HOT"] * 3000 + [f"W{i}" for i in range(10) for _ in range(180)] + [f"R{i}" for i in range(4200)]
+    ids += ["  HOT ", None, " "]
+    rows = [("T", None, p, "1", "1", "2024-01-01", "Completed", "sales_20240101_000.csv", n + 2)
+            for n, p in enumerate(ids)]
+    feed = spark.createDataFrame(rows, feed_schema(SALES_COLUMNS))
+    got = {r.product_id: r.est_share for r in approx_heavy_products(feed).collect()}
+    total = 9001
+    assert set(got) == {"HOT"} | {f"W{i}" for i in range(10)}
+    assert abs(got["HOT"] - 3001 / total) < 1e-9
+    assert all(abs(got[f"W{i}"] - 180 / total) < 1e-9 for i in range(10))
