@@ -57,3 +57,21 @@ def test_heavy_products_on_skewed_feed(spark):
     assert set(got) == {"HOT"} | {f"W{i}" for i in range(10)}
     assert abs(got["HOT"] - 3001 / total) < 1e-9
     assert all(abs(got[f"W{i}"] - 180 / total) < 1e-9 for i in range(10))
+
+
+def test_identity_clusters_with_hot_email_and_long_chain(spark):
+    from kirana.plans.analytics import customer_identity_clusters
+
+    rows = [(f"H{i:03d}", "A", "B", " Shared@X.example ", None, "Pune", None, "c_20240101_000.csv", i + 2)
+            for i in range(300)]
+    # A chain: K00-K01 share a phone, K01-K02 share another, ... (ten links).
+    for i in range(11):
+        phones = [f"98765432{i:02d}", f"98765432{i + 1:02d}"] if i < 10 else [f"98765432{i:02d}"]
+        for j, p in enumerate(phones):
+            rows.append((f"K{i:02d}", "C", "D", None, p, "Goa", None, "c_20240102_000.csv", 100 + 2 * i + j))
+    rows.append(("Z1", "E", "F", "  ", None, None, None, "c_20240103_000.csv", 2))
+    feed = spark.createDataFrame(rows, feed_schema(CUSTOMER_COLUMNS))
+    got = {r.customer_id: (r.cluster_id, r.cluster_size) for r in customer_identity_clusters(feed).collect()}
+    assert all(got[f"H{i:03d}"] == ("H000", 300) for i in range(300))
+    assert all(got[f"K{i:02d}"] == ("K00", 11) for i in range(11))
+    assert got["Z1"] == ("Z1", 1)
