@@ -10,7 +10,9 @@ phone).  Rather than emitting every pair of entities that share an attribute
 
 Both steps are hash aggregations with partial aggregation, so a hot
 attribute shared by a large share of all entities is reduced inside each
-map task.  Iteration stops when no label changes; every round is
+map task.  Each round also jumps pointers (a node takes its label's label),
+so a long chain of links needs about log2 of its length in rounds rather
+than its length.  Iteration stops when no label changes; every round is
 checkpointed to keep the lineage short and the plan small.
 """
 
@@ -37,11 +39,14 @@ def connected_components(
         attr_label = e.join(labels, "n").groupBy("a").agg(F.min("label").alias("alabel"))
         via_attr = e.join(attr_label, "a").groupBy("n").agg(F.min("alabel").alias("nlabel"))
         new = F.least("label", F.coalesce("nlabel", "label"))
-        updated = materialize(
-            labels.join(via_attr, "n", "left").select(
-                "n", new.alias("label"), (new != F.col("label")).alias("_changed")
-            )
+        stepped = labels.join(via_attr, "n", "left").select("n", new.alias("label"), F.col("label").alias("_old"))
+        # Pointer jumping: a node also takes its label's own label, which
+        # roughly halves the distance to the component minimum every round.
+        hop = stepped.select(F.col("n").alias("_hop"), F.col("label").alias("_hop_label"))
+        jumped = stepped.join(hop, stepped["label"] == hop["_hop"], "left").select(
+            "n", F.least("label", F.coalesce("_hop_label", "label")).alias("label"), "_old"
         )
+        updated = materialize(jumped.select("n", "label", (F.col("label") != F.col("_old")).alias("_changed")))
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:
