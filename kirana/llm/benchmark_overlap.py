@@ -9,6 +9,7 @@ positions in the original text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -48,47 +49,52 @@ def _normalised(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> str:
     inside = np.ones(len(out), bool)
     inside[np.cumsum(size) - size] = False
     inside[-1] = False
-    keep = np.zeros(int(end[-1]) + 1, np.int8)
-    keep[start] += 1
-    keep[end] -= 1
+    base = int(start[0])
+    keep = np.zeros(int(end[-1]) - base + 1, np.int8)
+    keep[start - base] += 1
+    keep[end - base] -= 1
     mask = np.cumsum(keep[:-1], dtype=np.int8).astype(bool)
     # Adjacent words cannot touch within one text, so the mask keeps them apart.
-    out[inside] = _LOWER[data[: len(mask)][mask]]
+    out[inside] = _LOWER[data[base : base + len(mask)][mask]]
     return out.tobytes().decode("latin-1")
 
 
-def build_automaton(items: list[tuple[str | None, str | None]], window: int = WINDOW) -> tuple[ahocorasick.Automaton | None, int]:
+@lru_cache(maxsize=1)
+def build_automaton(items: tuple[tuple[str | None, str | None], ...], window: int = WINDOW) -> ahocorasick.Automaton | None:
     """Automaton over all windows of the items; each window knows its item ids.
 
-    An item with fewer words is one window; one without words has none.
+    An item with fewer words is one window; one without words has none.  A
+    Python worker keeps the last automaton for its next task.
     """
     owners: dict[str, tuple[int, set[str]]] = {}
     texts = pa.array([text for _, text in items], pa.string())
     for block in text_blocks(texts):
         words = find_words(block, SEPARATOR)
         for i in range(len(block)):
-            a, b = int(words.of[i]), int(words.of[i + 1])
-            for j in range(a, max(b - window, a) + 1) if b > a else ():
-                k = min(b, j + window)
-                key = _normalised(block.data[words.start[j] : words.end[k - 1]], words.start[j:k] - words.start[j], words.end[j:k] - words.start[j])
-                owner = owners.setdefault(key, (k - j, set()))
+            span = slice(words.of[i], words.of[i + 1])
+            text = _normalised(block.data, words.start[span], words.end[span])
+            space = [at for at, letter in enumerate(text) if letter == " "]
+            n = len(space) - 1
+            for j in range(max(1, n - window + 1) if n else 0):
+                k = min(n, j + window)
+                owner = owners.setdefault(text[space[j] : space[k] + 1], (k - j, set()))
                 name = items[block.first + i][0]
                 if name is not None:
                     owner[1].add(name)
     if not owners:
-        return None, 0
+        return None
     automaton = ahocorasick.Automaton()
     for key, (n, names) in owners.items():
         automaton.add_word(key, (n, tuple(sorted(names))))
     automaton.make_automaton()
-    return automaton, len(owners)
+    return automaton
 
 
-def _scan(documents: DataFrame, items: list[tuple[str | None, str | None]], window: int) -> DataFrame:
+def _scan(documents: DataFrame, items: tuple[tuple[str | None, str | None], ...], window: int) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(items)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, _ = build_automaton(shared.value, window)
+        automaton = build_automaton(shared.value, window)
         for batch in batches:
             n_words, all_hits, all_items = [], [], []
             for block in text_blocks(batch.column(1)):
@@ -132,7 +138,7 @@ def _scan(documents: DataFrame, items: list[tuple[str | None, str | None]], wind
     return documents.mapInArrow(run, _RESULT)
 
 
-def _benchmark_blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple[str | None, str | None]]]:
+def _benchmark_blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[tuple[tuple[str | None, str | None], ...]]:
     """The stated benchmark in lists of about ``AUTOMATON_BYTES`` of text."""
     rows = benchmark.select(F.col(id_col).cast("string"), F.col(text_col).cast("string")).where(F.col(text_col).isNotNull())
     block, size = [], 0
@@ -140,9 +146,9 @@ def _benchmark_blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Itera
         block.append((name, text))
         size += len(text)
         if size >= AUTOMATON_BYTES:
-            yield block
+            yield tuple(block)
             block, size = [], 0
-    yield block
+    yield tuple(block)
 
 
 def benchmark_hits(
