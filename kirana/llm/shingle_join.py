@@ -30,13 +30,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kirana.llm.bitmaps import is_marked, mark_values
 from kirana.llm.links import component_labels
 from kirana.llm.text_arrays import find_words, hash_spans, mix, ngram_hashes, sorted_distinct, text_blocks
 from kirana.session import materialize
 
 WORDS = 5
 THRESHOLD_PERCENT = 75
-#: Pivots per shingle that every class is compared with first.
+#: Pivots per shingle; every class is first compared with the closest of them.
 PIVOTS = 4
 
 
@@ -111,7 +112,22 @@ def _rare_prefixes(prefixes: DataFrame) -> DataFrame:
     """(key, n, token): shared shingles left after dropping each set's commonest ones."""
     tokens = prefixes.where(F.size("prefix") > 0).select("key", "n", "drop", F.explode("prefix").alias("token"))
     shared = materialize(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df")).where("df > 1"))
-    common = tokens.join(shared, "token").groupBy("key", "n", "drop").agg(
+    marked = mark_values(shared.select("token"))
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(3)
+            values, at = lists.flatten().to_numpy(), lists.offsets.to_numpy()
+            row = np.repeat(np.arange(len(batch)), np.diff(at))
+            keep = is_marked(marked.value, values)
+            out = batch.select([0, 1, 2]).take(pa.array(row[keep]))
+            yield pa.RecordBatch.from_arrays([*out.columns, pa.array(values[keep])], ["key", "n", "drop", "token"])
+
+    # Most shingles are in one set only; they drop out before the shuffle.
+    few = prefixes.where(F.size("prefix") > 0).select("key", "n", "drop", "prefix").mapInArrow(
+        possible, "key long, n long, drop int, token long"
+    )
+    common = few.join(shared, "token").groupBy("key", "n", "drop").agg(
         F.array_sort(F.collect_set(F.struct("df", "token"))).alias("common")
     )
 
@@ -126,21 +142,22 @@ def _rare_prefixes(prefixes: DataFrame) -> DataFrame:
 
 
 def _sets_of(documents: DataFrame, members: DataFrame, words: int) -> DataFrame:
-    """(key, tokens): the whole sorted set of each class in ``members`` (doc_id, key)."""
+    """(key, tokens): the whole sorted set of each class in ``members`` (key)."""
+    marked = mark_values(members)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
-            sets = list(shingle_sets(batch.column(1), words))
+            sets = {_set_key(s): s for s in shingle_sets(batch.column(0), words) if len(s)}
+            keys = np.array([k for k in sets if k not in seen], np.int64)
+            keys = keys[is_marked(marked.value, keys)]
+            seen.update(keys.tolist())
             yield pa.RecordBatch.from_arrays(
-                [pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64()),
-                 pa.array([s.tobytes() for s in sets], pa.binary())],
-                ["key", "tokens"],
+                [pa.array(keys), pa.array([sets[k].tobytes() for k in keys.tolist()], pa.binary())], ["key", "tokens"]
             )
 
-    chosen = documents.join(members.select("doc_id"), "doc_id", "left_semi")
-    sets = chosen.mapInArrow(run, "key long, tokens binary")
-    # A repeated doc_id may bring texts of other classes along.
-    return sets.join(members.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
+    sets = documents.select("text").mapInArrow(run, "key long, tokens binary")
+    return sets.join(members, "key", "left_semi").dropDuplicates(["key"])
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -177,7 +194,7 @@ def _common(x: np.ndarray, y: np.ndarray) -> int:
 
 
 def _pairs_with_pivots(tokens: DataFrame) -> DataFrame:
-    """Each class with the few pivots it shares most tokens with.
+    """Each class with the pivot it shares most tokens with.
 
     A token's pivots are the classes that come first under a few hashes of
     their keys, so a token of any popularity adds a few pairs per class.
@@ -188,10 +205,7 @@ def _pairs_with_pivots(tokens: DataFrame) -> DataFrame:
         tokens.join(pivots, "token").select(F.col("key").alias("a"), F.explode("pivots").alias("b")).where("a <> b")
         .groupBy("a", "b").agg(F.count(F.lit(1)).alias("hits"))
     )
-    best = hits.groupBy("a").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct("hits", "b")), asc=False), 1, PIVOTS).alias("best")
-    )
-    return best.select("a", F.explode("best.b").alias("b"))
+    return hits.groupBy("a").agg(F.max_by("b", F.struct("hits", "b")).alias("b"))
 
 
 def _pairs_across(tokens: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
@@ -240,9 +254,7 @@ def near_copies(
     tokens = materialize(_rare_prefixes(prefixes))
     several = tokens.groupBy("token").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first <> last")
     tokens = materialize(tokens.join(materialize(several.select("token")), "token"))
-    members = materialize(
-        info.join(tokens.select("key").distinct(), "key").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    )
+    members = materialize(tokens.select("key").distinct())
     sets = materialize(_sets_of(docs, members, words))
 
     links = materialize(_verified(_pairs_with_pivots(tokens), sets, percent))
