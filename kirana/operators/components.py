@@ -25,7 +25,7 @@ from kirana.session import materialize
 
 
 def connected_components(
-    nodes: DataFrame, edges: DataFrame, node: str = "node", attribute: str = "attribute", max_rounds: int = 100
+    nodes: DataFrame, edges: DataFrame, node: str = "node", attribute: str = "attribute"
 ) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
@@ -35,8 +35,10 @@ def connected_components(
     e = edges.select(F.col(node).alias("n"), F.col(attribute).alias("a")).distinct()
     e = materialize(e)
     labels = materialize(nodes.select(F.col(node).alias("n")).distinct().withColumn("label", F.col("n")))
-    for _ in range(max_rounds):
-        attr_label = e.join(labels, "n").groupBy("a").agg(F.min("label").alias("alabel"))
+    while True:
+        # Written out, so that the join below sees two plain shuffles and Spark
+        # can split the partition of an attribute that many nodes share.
+        attr_label = materialize(e.join(labels, "n").groupBy("a").agg(F.min("label").alias("alabel")))
         via_attr = e.join(attr_label, "a").groupBy("n").agg(F.min("alabel").alias("nlabel"))
         new = F.least("label", F.coalesce("nlabel", "label"))
         stepped = labels.join(via_attr, "n", "left").select("n", new.alias("label"), F.col("label").alias("_old"))
@@ -51,6 +53,4 @@ def connected_components(
         labels = updated.drop("_changed")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     return labels.select(F.col("n").alias(node), F.col("label").alias("component"))

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kirana.functions.columns import (
@@ -36,6 +36,7 @@ from kirana.functions.columns import (
 from kirana.operators.dedupe import drop_exact_duplicates, first_per_key
 from kirana.operators.fill import impute_median
 from kirana.operators.keys import rows_before_in_files
+from kirana.session import materialize
 from kirana.sources.feeds import CUSTOMER_COLUMNS, ORDER, SALES_COLUMNS
 
 PLACEHOLDER_DOMAIN = "store.example"
@@ -170,10 +171,28 @@ def _standardize_sales(feed: DataFrame) -> DataFrame:
     )
 
 
+def subtotal() -> Column:
+    """Line amount as stored; null when it does not fit."""
+    return line_amount("quantity", "unit_price").try_cast("decimal(18,2)")
+
+
+def known_ids(master: DataFrame, column: str) -> DataFrame:
+    """Distinct ids of a master, written out.
+
+    A join with a table that was just aggregated keeps every sale of a
+    wholesale customer in one task; with a plain table Spark splits them.
+    """
+    return materialize(master.select(column).where(F.col(column).isNotNull()).distinct())
+
+
 def validate_sales(first_rows: DataFrame, customer_ids: DataFrame, product_ids: DataFrame) -> DataFrame:
-    """Add the parsed date and the first reject reason (null when valid)."""
-    cust = customer_ids.where(F.col("customer_id").isNotNull()).distinct().withColumn("_cust_ok", F.lit(True))
-    prod = product_ids.where(F.col("product_id").isNotNull()).distinct().withColumn("_prod_ok", F.lit(True))
+    """Add the parsed date and the first reject reason (null when valid).
+
+    Both id tables hold each id once (:func:`known_ids`).  A line whose amount
+    exceeds the stored range has a bad price.
+    """
+    cust = customer_ids.where(F.col("customer_id").isNotNull()).withColumn("_cust_ok", F.lit(True))
+    prod = product_ids.where(F.col("product_id").isNotNull()).withColumn("_prod_ok", F.lit(True))
     v = (
         first_rows.join(cust, "customer_id", "left")
         .join(prod, "product_id", "left")
@@ -185,7 +204,7 @@ def validate_sales(first_rows: DataFrame, customer_ids: DataFrame, product_ids:
         .when(F.col("_prod_ok").isNull(), "unknown_product")
         .when(F.col("sale_date").isNull(), "bad_date")
         .when(F.col("quantity").isNull(), "bad_quantity")
-        .when(F.col("unit_price").isNull(), "bad_price")
+        .when(F.col("unit_price").isNull() | subtotal().isNull(), "bad_price")
     )
     return v.withColumn("reason", reason).drop("_cust_ok", "_prod_ok")
 
@@ -217,7 +236,7 @@ def clean_sales_from_positions(positions: DataFrame, customers: DataFrame, produ
     """
     exact = drop_exact_duplicates(positions, SALES_COLUMNS, ORDER).drop("copies")
     first = first_per_key(exact, ["transaction_id"], list(ORDER))
-    first_rows = validate_sales(first, customers.select("customer_id"), products.select("product_id"))
+    first_rows = validate_sales(first, known_ids(customers, "customer_id"), known_ids(products, "product_id"))
     cleaned = first_rows.where(F.col("reason").isNull()).select(
         "transaction_id",
         "customer_id",
@@ -226,7 +245,7 @@ def clean_sales_from_positions(positions: DataFrame, customers: DataFrame, produ
         "unit_price",
         F.col("sale_date").alias("transaction_date"),
         "status",
-        line_amount("quantity", "unit_price").cast("decimal(18,2)").alias("subtotal"),
+        subtotal().alias("subtotal"),
         *ORDER,
     )
     verdict = first_rows.select(*ORDER, F.col("reason").alias("_reason"), F.lit(True).alias("_first"))

@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.functions.columns import landing_date, line_amount, truncate_to_long
+from kirana.functions.columns import landing_date, truncate_to_long
 from kirana.operators.dedupe import first_per_key
 from kirana.operators.keys import assign_dense_keys, next_key
 from kirana.operators.upsert import upsert
@@ -41,7 +41,9 @@ from kirana.plans.cleaning import (
     quality_report_frame,
     sales_positions,
     split_orders,
+    subtotal,
 )
+from kirana.session import materialize
 from kirana.sources.feeds import CUSTOMER_COLUMNS, ORDER, PRODUCT_COLUMNS, SALES_COLUMNS, read_csv_feed, read_feed
 from kirana.sources.schemas import OPERATIONAL
 from kirana.sources.store import TableStore
@@ -154,7 +156,8 @@ def load_orders_items(
     in ``stored_orders`` are not loaded again.
     """
     orders, items = split_orders(sales.cleaned)
-    cmap = customer_crosswalk(customers, stored_customers)
+    # Written out, so that Spark can split the orders of a hot customer or product.
+    cmap = materialize(customer_crosswalk(customers, stored_customers))
     resolved = orders.join(cmap, orders["customer_id"] == cmap["customer_code"])
     if stored_orders is not None:
         resolved = resolved.join(stored_orders.select("transaction_id"), "transaction_id", "left_anti")
@@ -168,7 +171,7 @@ def load_orders_items(
         F.coalesce("status", F.lit("Pending")).alias("status"),
         "transaction_id",
     )
-    pmap = product_crosswalk(products, stored_products)
+    pmap = materialize(product_crosswalk(products, stored_products))
     placed = (
         items.join(new_orders.select("transaction_id", "order_id"), "transaction_id")
         .join(pmap, items["product_id"] == pmap["product_code"])
@@ -215,9 +218,13 @@ def run_etl(
     sales.first_rows = sales.first_rows.persist()
     sales.cleaned = sales.first_rows.where(F.col("reason").isNull()).transform(_clean_rows)
 
-    # Tables are created empty when absent; an upsert into an empty table is
-    # a first load (keys from 1 in source order).
-    tables = store.ensure(OPERATIONAL)
+    # An absent table counts as empty; an upsert into an empty table is a first
+    # load (keys from 1 in source order).  Nothing is published before the end.
+    published = store.current()
+    tables = {
+        name: store.read(name) if name in published else spark.createDataFrame([], schema)
+        for name, schema in OPERATIONAL.items()
+    }
     cur_c, cur_p, cur_o, cur_i = (tables[t] for t in ("customers", "products", "orders", "order_items"))
 
     new_c = load_customers(cur_c, cust)
@@ -243,7 +250,7 @@ def _clean_rows(first_valid: DataFrame) -> DataFrame:
     return first_valid.select(
         "transaction_id", "customer_id", "product_id", "quantity", "unit_price",
         F.col("sale_date").alias("transaction_date"), "status",
-        line_amount("quantity", "unit_price").cast("decimal(18,2)").alias("subtotal"),
+        subtotal().alias("subtotal"),
         *ORDER,
     )
 

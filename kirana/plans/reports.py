@@ -119,12 +119,24 @@ def status_mix_monthly(orders: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------- star layer
 def sales_kpis(fact: DataFrame) -> DataFrame:
-    """One row: revenue, distinct sales, customers and products of the fact."""
-    return fact.agg(
-        F.sum("amount").cast("decimal(22,2)").alias("total_revenue"),
-        F.count_distinct("sale_id").alias("total_orders"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        F.count_distinct("product_id").alias("unique_products"),
+    """One row: revenue, sales, distinct customers and products of the fact.
+
+    The fact holds each sale once, so its rows are counted; customers and
+    products are counted after one small aggregation each.
+    """
+    customers = fact.groupBy("customer_id").agg(F.sum("amount").alias("amount"), F.count("sale_id").alias("sales"))
+    none = F.lit(0).cast("bigint")
+    by_customer = customers.agg(
+        F.sum("amount").cast("decimal(22,2)").alias("total_revenue"), F.coalesce(F.sum("sales"), none).alias("total_orders"),
+        F.count("customer_id").alias("unique_customers"), none.alias("unique_products"),
+    )
+    by_product = fact.select("product_id").distinct().agg(
+        F.lit(None).cast("decimal(22,2)").alias("total_revenue"), none.alias("total_orders"),
+        none.alias("unique_customers"), F.count("product_id").alias("unique_products"),
+    )
+    return by_customer.unionByName(by_product).agg(
+        F.sum("total_revenue").cast("decimal(22,2)").alias("total_revenue"),
+        *(F.sum(c).alias(c) for c in ("total_orders", "unique_customers", "unique_products")),
     )
 
 
@@ -137,10 +149,9 @@ def top_customers(fact: DataFrame, dim_customer: DataFrame, k: int = 10) -> Data
     spend = fact.groupBy("customer_id").agg(F.sum("amount").cast("decimal(22,2)").alias("total_spent"))
     names = dim_customer.select("customer_id", "full_name")
     return (
-        spend.join(names, "customer_id", "left")
+        spend.orderBy(F.desc("total_spent"), "customer_id").limit(k).join(names, "customer_id", "left")
         .select("customer_id", "full_name", "total_spent")
         .orderBy(F.desc("total_spent"), "customer_id")
-        .limit(k)
     )
 
 

@@ -66,7 +66,7 @@ def product_rows(products_clean: DataFrame) -> DataFrame:
     """Latest staged version per product_id with price, currency and active defaults."""
     latest = latest_per_key(
         require(products_clean, ["product_id"]).select(
-            "product_id", "name", "category", F.col("price").cast("decimal(12,2)").alias("price"),
+            "product_id", "name", "category", F.col("price").try_cast("decimal(12,2)").alias("price"),
             "currency", "active", "extracted_at",
         ),
         ["product_id"],
@@ -159,7 +159,10 @@ def build_dim_date(sales_clean: DataFrame, current: DataFrame | None = None) ->
 
 
 def build_fact_sales(sales_clean: DataFrame, current: DataFrame | None = None) -> DataFrame:
-    good, _ = fact_rows(sales_clean)
+    """The fact after a load; a sale whose newest version is held back leaves it."""
+    good, held = fact_rows(sales_clean)
+    if current is not None:
+        current = current.join(held.select("sale_id"), "sale_id", "left_anti")
     return merge_dimension(current, good, "sale_id", "sales_sk", FACT_SALES)
 
 
@@ -202,13 +205,11 @@ def read_staging(spark: SparkSession, customers_path: str, products_path: str, s
 def load_star(store: TableStore, staging: Staging, reset: bool = False) -> dict[str, DataFrame]:
     """Load (or upsert) the star schema from staging and publish it atomically.
 
-    With ``reset`` the four tables are dropped first, as a full refresh.  The
+    With ``reset`` the stored tables are ignored and replaced, as a full refresh.  The
     dimensions are computed before the fact, every id column is audited, and
     nothing is published when an id is null or repeated.
     """
-    if reset:
-        store.reset(STAR_TABLES)
-    existing = store.current()
+    existing = {} if reset else store.current()
     cur = {t: (store.read(t) if t in existing else None) for t in STAR_TABLES}
     new = {
         "dim_customer": build_dim_customer(staging.customers, cur["dim_customer"]).persist(),
@@ -262,8 +263,8 @@ def staging_from_cleaned(
         "customer_id",
         "product_id",
         F.col("transaction_date").cast("timestamp_ntz").alias("sale_ts"),
-        F.col("quantity").cast("decimal(12,2)").alias("quantity"),
-        F.col("subtotal").cast("decimal(12,2)").alias("amount"),
+        F.col("quantity").try_cast("decimal(12,2)").alias("quantity"),
+        F.col("subtotal").try_cast("decimal(12,2)").alias("amount"),
         stamp.alias("extracted_at"),
     )
     return Staging(cust, prod, sale)
@@ -319,8 +320,8 @@ def staging_constraint_audit(spark: SparkSession, staging: Staging) -> DataFrame
 
 def orphan_facts(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Facts whose customer or product has no dimension row."""
-    c = dim_customer.select("customer_id").distinct().withColumn("_c", F.lit(True))
-    p = dim_product.select("product_id").distinct().withColumn("_p", F.lit(True))
+    c = dim_customer.select("customer_id").withColumn("_c", F.lit(True))
+    p = dim_product.select("product_id").withColumn("_p", F.lit(True))
     j = fact.join(c, "customer_id", "left").join(p, "product_id", "left")
     missing = (
         F.when(F.col("_c").isNull() & F.col("_p").isNull(), "both")

@@ -13,12 +13,14 @@ overwrite mode under their batch id, so a replay replaces them.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from kirana.plans.catalog import append_reviews
+from kirana.session import NOTHING_WRITTEN
 from kirana.sources.store import TableStore
 
 REVIEW_FEED_SCHEMA = T.StructType([
@@ -55,7 +57,10 @@ class ReviewStream:
         try:
             schema = T.StructType([*REVIEW_FEED_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
             df = self.spark.read.schema(schema).parquet(self.reviews_dir)
-        except Exception:
+        except AnalysisException as error:
+            # Only a history that does not exist yet is empty.
+            if error.getCondition() not in NOTHING_WRITTEN:
+                raise
             return None
         return df if before is None else df.where(F.col("batch_id") < before)
 
