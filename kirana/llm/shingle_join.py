@@ -5,20 +5,18 @@ either holds.  The join is exact and never forms all pairs of a group:
 
 1. Every text becomes a set of 64-bit shingle hashes.  Texts with equal sets
    are one class, and only classes go on.
-2. *First order*: shingles sorted by hash.  Linked sets must share shingles
-   within the first part of this order, so only that prefix is counted.
-3. *Second order*: the shingles of the prefix sorted by how many classes hold
-   them, rarest first.  The most common ones can be left out again, which
-   keeps widespread passages from bringing unrelated texts together.
-4. Classes that still share a shingle are compared with a few pivots per shingle
+2. *First order*: shingles by how common they are, rarest first, as counted in
+   a table of fixed size.  A set of n shingles has at least
+   o = ceil(threshold * n) in common with any linked set, so under any order
+   that all sets follow the first shared one lies among its first n - o + 1.
+   Only this prefix is compared, and a widespread passage is hardly ever in it.
+3. Classes that share a prefix shingle are compared with a few pivots per shingle
    first.  Most groups of near copies become one component this way; then only
-   pairs that lie in different components remain, and all of them are checked.
-5. Before two whole sets are intersected, the pair must also share shingles in
-   the prefix under the *third order*, by descending hash.
-
-Why prefixes suffice: a set of n shingles has at least o = ceil(threshold * n)
-in common with any linked set.  Under any global order the first k common
-shingles lie among the first n - o + k of each set.
+   pairs that lie in different components remain, and all of them are checked
+   for which enough shingles follow the shared one in both sets.
+4. Before two whole sets are intersected, the pair must also share shingles in
+   the prefixes under the *second and third order*: by ascending and by
+   descending hash.
 """
 
 from __future__ import annotations
@@ -27,10 +25,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kirana.llm.bitmaps import is_marked, mark_values
+from kirana.llm.bitmaps import count_values, counted, is_marked, mark_values
 from kirana.llm.links import component_labels
 from kirana.llm.text_arrays import find_words, hash_spans, mix, ngram_hashes, sorted_distinct, text_blocks
 from kirana.session import materialize
@@ -47,18 +46,8 @@ def _needed(n: int, percent: int) -> int:
 
 
 def _prefix(n: int, percent: int) -> int:
-    """Length of the counted prefix: a third of the set and eight more."""
-    return min(n, n - _needed(n, percent) + n // 12 + 9)
-
-
-def _droppable(n: int, percent: int) -> int:
-    """How many of the commonest prefix shingles a set of ``n`` can leave out.
-
-    A linked set is no smaller than ``_needed(n)``.  Both prefixes share at
-    least k shingles, where k follows from the smaller set, so k - 1 can go.
-    """
-    m = _needed(n, percent)
-    return max(0, min(_needed(m, percent), m // 12 + 9) - 1)
+    """Length of the part that holds the first common shingle of any linked set."""
+    return min(n, n - _needed(n, percent) + 1)
 
 
 def shingle_sets(texts: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
@@ -75,11 +64,20 @@ def _set_key(shingles: np.ndarray) -> int:
     return int(mix(np.array([shingles.view(np.uint64).sum() + np.uint64(len(shingles))]))[0].view(np.int64))
 
 
-def _prefixes(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """(doc_id, n, key, drop, prefix): set size, hash of the set, first part by hash.
+def _popularity(documents: DataFrame, words: int) -> Broadcast:
+    """How often the shingles of each hash bucket occur, over all texts."""
 
-    Within a task only the first of equal sets carries its prefix.  ``drop``
-    counts the commonest prefix shingles that may be left out.
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            yield from shingle_sets(batch.column(0), words)
+
+    return count_values(documents.select("text"), hashes)
+
+
+def _prefixes(documents: DataFrame, popularity: Broadcast, words: int, percent: int) -> DataFrame:
+    """(doc_id, n, key, prefix): set size, hash of the set, its rarest shingles in order.
+
+    Within a task only the first of equal sets carries its prefix.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,55 +88,58 @@ def _prefixes(documents: DataFrame, words: int, percent: int) -> DataFrame:
                 sizes.append(len(s))
                 key = _set_key(s) if len(s) else None
                 keys.append(key)
-                new = key is not None and key not in seen
-                if new:
+                if key is None or key in seen:
+                    heads.append(s[:0])
+                else:
                     seen.add(key)
-                heads.append(s[: _prefix(len(s), percent)] if new else s[:0])
+                    # The sort is stable, so ties stay in the order of their hashes.
+                    rarest = np.argsort(counted(popularity.value, s), kind="stable")
+                    heads.append(s[rarest[: _prefix(len(s), percent)]])
             ends = np.cumsum([0, *map(len, heads)]).astype(np.int32)
             values = np.concatenate(heads) if heads else np.empty(0, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-                    pa.array([_droppable(n, percent) for n in sizes], pa.int32()),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(values)),
                 ],
-                ["doc_id", "n", "key", "drop", "prefix"],
+                ["doc_id", "n", "key", "prefix"],
             )
 
-    return documents.mapInArrow(run, "doc_id long, n long, key long, drop int, prefix array<long>")
+    return documents.mapInArrow(run, "doc_id long, n long, key long, prefix array<long>")
+
 
+def _shared_tokens(prefixes: DataFrame) -> DataFrame:
+    """(key, n, rest, token): prefix shingles that several classes hold.
 
-def _rare_prefixes(prefixes: DataFrame) -> DataFrame:
-    """(key, n, token): shared shingles left after dropping each set's commonest ones."""
-    tokens = prefixes.where(F.size("prefix") > 0).select("key", "n", "drop", F.explode("prefix").alias("token"))
-    shared = materialize(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df")).where("df > 1"))
-    marked = mark_values(shared.select("token"))
+    ``rest`` counts the shingles of the set from this one on, in the order of
+    the prefix: no more can be shared if this is the first shared one.
+    """
+    full = prefixes.where(F.size("prefix") > 0)
+    shared = materialize(
+        full.select(F.explode("prefix").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("df"))
+        .where("df > 1").select("token")
+    )
+    marked = mark_values(shared)
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(3)
+            lists = batch.column(2)
             values, at = lists.flatten().to_numpy(), lists.offsets.to_numpy()
+            at = at - at[0]
             row = np.repeat(np.arange(len(batch)), np.diff(at))
+            rest = batch.column(1).to_numpy()[row] - (np.arange(len(values)) - at[row])
             keep = is_marked(marked.value, values)
-            out = batch.select([0, 1, 2]).take(pa.array(row[keep]))
-            yield pa.RecordBatch.from_arrays([*out.columns, pa.array(values[keep])], ["key", "n", "drop", "token"])
+            out = batch.select([0, 1]).take(pa.array(row[keep]))
+            yield pa.RecordBatch.from_arrays(
+                [*out.columns, pa.array(rest[keep], pa.int64()), pa.array(values[keep])], ["key", "n", "rest", "token"]
+            )
 
     # Most shingles are in one set only; they drop out before the shuffle.
-    few = prefixes.where(F.size("prefix") > 0).select("key", "n", "drop", "prefix").mapInArrow(
-        possible, "key long, n long, drop int, token long"
-    )
-    common = few.join(shared, "token").groupBy("key", "n", "drop").agg(
-        F.array_sort(F.collect_set(F.struct("df", "token"))).alias("common")
-    )
-
-    # Shingles that no other set holds are the rarest, so they stay first; of
-    # the common ones all but the last ``drop`` are left.
-    return (
-        common.withColumn("kept", F.size("common") - F.col("drop"))
-        .where("kept > 0")
-        .select("key", "n", F.explode(F.slice("common", F.lit(1), F.col("kept"))).alias("c"))
-        .select("key", "n", F.col("c.token").alias("token"))
-    )
+    few = full.select("key", "n", "prefix").mapInArrow(possible, "key long, n long, rest long, token long")
+    tokens = materialize(few.join(shared, "token", "left_semi").distinct())
+    # Equal sets of different tasks are one class.
+    several = tokens.groupBy("token").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first <> last")
+    return materialize(tokens.join(materialize(several.select("token")), "token"))
 
 
 def _sets_of(documents: DataFrame, members: DataFrame, words: int) -> DataFrame:
@@ -167,8 +168,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         small, large = sorted((len(x), len(y)))
         if 100 * small < percent * large:
             return False
-        tails = [s[len(s) - min(len(s), len(s) - _needed(len(s), percent) + 1) :] for s in (x, y)]
-        if not _common(*tails):
+        first, last = [[part[: _prefix(len(s), percent)] for s, part in ((x, x[::k]), (y, y[::k]))] for k in (1, -1)]
+        if not (_common(*first) and _common(*last)):
             return False
         both = _common(x, y)
         return 100 * both >= percent * (len(x) + len(y) - both)
@@ -211,11 +212,13 @@ def _pairs_with_pivots(tokens: DataFrame) -> DataFrame:
 def _pairs_across(tokens: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a token but lie in different components, each once.
 
+    Linked sets share p / (1 + p) of their summed sizes at least, so as many
+    shingles must follow their first common one.
     One side leaves out the token's largest component, so a big group of near
     copies is never paired with itself.
     """
     placed = materialize(
-        tokens.join(labels, "key", "left").select("token", "key", "n", F.coalesce("label", "key").alias("part"))
+        tokens.join(labels, "key", "left").select("token", "key", "n", "rest", F.coalesce("label", "key").alias("part"))
     )
     parts = placed.groupBy("token", "part").agg(F.count(F.lit(1)).alias("size"))
     largest = materialize(
@@ -229,6 +232,7 @@ def _pairs_across(tokens: DataFrame, labels: DataFrame, percent: int) -> DataFra
         x.join(y, F.expr(
             "x.token = y.token and x.part <> y.part"
             f" and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"
+            f" and {100 + percent} * least(x.rest, y.rest) >= {percent} * (x.n + y.n)"
         ))
         .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b"))
         .distinct()
@@ -248,12 +252,10 @@ def near_copies(
     component of equal or linked texts that do have ids, else null.
     """
     docs = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    prefixes = materialize(_prefixes(docs, words, percent))
+    prefixes = materialize(_prefixes(docs, _popularity(docs, words), words, percent))
     info = prefixes.select("doc_id", "n", "key")
 
-    tokens = materialize(_rare_prefixes(prefixes))
-    several = tokens.groupBy("token").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first <> last")
-    tokens = materialize(tokens.join(materialize(several.select("token")), "token"))
+    tokens = _shared_tokens(prefixes)
     members = materialize(tokens.select("key").distinct())
     sets = materialize(_sets_of(docs, members, words))
 
