@@ -1,7 +1,7 @@
 """Deduplication operators that keep the first (or latest) row per key.
 
 "Keep first" needs a source order that Spark tables do not have, so every
-operator takes the order column(s) explicitly.  They are written as hash
+operator takes the order column(s) explicitly.  They are written as
 aggregations with ``min_by`` / ``max_by`` over a struct of the row: partial
 aggregation runs before the shuffle, so a hot key (one customer, one id, one
 group of copies holding a large share of all rows) is reduced inside each
@@ -36,15 +36,17 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
     return df.groupBy(*keys).agg(picked).select(*keys, "_row.*").select(*df.columns)
 
 
-def drop_exact_duplicates(df: DataFrame, columns: Sequence[str], order: Sequence[str]) -> DataFrame:
+def drop_exact_duplicates(df: DataFrame, columns: Sequence[str], order: Sequence[str], last: str | None = None) -> DataFrame:
     """Rows unique in ``columns`` (nulls equal), keeping the first position.
 
     Returns ``columns`` plus the ``order`` columns of the kept row and
-    ``copies``, the number of input rows the kept row stands for.
+    ``copies``, the number of input rows the kept row stands for.  With
+    ``last``, a column of that name holds the position of the last copy.
     """
-    first = F.min(F.struct(*[F.col(c) for c in order])).alias("_first")
+    position = F.struct(*[F.col(c) for c in order])
+    extra = [F.max(position).alias(last)] if last else []
     return (
         df.groupBy(*columns)
-        .agg(first, F.count(F.lit(1)).alias("copies"))
-        .select(*columns, *[F.col(f"_first.{c}").alias(c) for c in order], "copies")
+        .agg(F.min(position).alias("_first"), F.count(F.lit(1)).alias("copies"), *extra)
+        .select(*columns, *[F.col(f"_first.{c}").alias(c) for c in order], "copies", *([last] if last else []))
     )

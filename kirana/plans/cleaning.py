@@ -78,7 +78,7 @@ def clean_customers(feed: DataFrame, domain: str = PLACEHOLDER_DOMAIN) -> Custom
         standard_date("registration_date").alias("registration_date"),
         *ORDER,
     )
-    deduped = drop_exact_duplicates(std, CUSTOMER_COLUMNS, ORDER)
+    deduped = drop_exact_duplicates(std, CUSTOMER_COLUMNS, ORDER, last="last_position")
     # A placeholder for a row with neither email nor id uses the number of
     # feed rows (copies included) before it in source order.
     targets = deduped.where(is_blank("email") & is_blank("customer_id")).select(*ORDER)
@@ -91,7 +91,7 @@ def clean_customers(feed: DataFrame, domain: str = PLACEHOLDER_DOMAIN) -> Custom
     filled = with_pos.withColumn(
         "email", trim_ws(F.when(is_blank("email"), placeholder).otherwise(F.col("email")))
     ).drop("_before", "copies")
-    cleaned = first_per_key(filled, ["email"], list(ORDER))
+    cleaned = first_per_key(filled.drop("last_position"), ["email"], list(ORDER))
     return CustomerCleaning(std, deduped, filled, cleaned)
 
 
@@ -101,11 +101,11 @@ def latest_customer_attributes(cleaning: CustomerCleaning) -> DataFrame:
     Later feed lines for a known email are updates, so phone, city and
     registration date come from the email's last row in source order (nulls
     included), while the customer id and names stay those of its first row.
+    A copy of an earlier line counts: it sets the details back.
     """
-    pos = F.struct(*ORDER)
     return cleaning.filled.groupBy("email").agg(
-        F.min_by(F.struct("customer_id", "first_name", "last_name"), pos).alias("_first"),
-        F.max_by(F.struct("phone", "city", "registration_date"), pos).alias("_last"),
+        F.min_by(F.struct("customer_id", "first_name", "last_name"), F.struct(*ORDER)).alias("_first"),
+        F.max_by(F.struct("phone", "city", "registration_date"), F.col("last_position")).alias("_last"),
     ).select(
         "_first.customer_id", "_first.first_name", "_first.last_name", "email",
         "_last.phone", "_last.city", "_last.registration_date",

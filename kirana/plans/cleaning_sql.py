@@ -17,7 +17,7 @@ def customers_cte(src: str = "customer_feed", p: str = "c") -> str:
   FROM {src}),
 {p}_dedup AS (
   SELECT customer_id, first_name, last_name, email, phone, city, registration_date,
-         min({{'f': file_name, 'l': line_no}}) AS pos
+         min({{'f': file_name, 'l': line_no}}) AS pos, max({{'f': file_name, 'l': line_no}}) AS last_pos
   FROM {p}_std GROUP BY ALL),
 {p}_pos AS (
   SELECT file_name, line_no, count(*) AS n FROM {src} GROUP BY ALL),
@@ -28,7 +28,7 @@ def customers_cte(src: str = "customer_feed", p: str = "c") -> str:
 {p}_filled AS (
   SELECT d.customer_id, d.first_name, d.last_name,
          {trim(f"CASE WHEN {blank('d.email')} THEN CASE WHEN NOT {blank('d.customer_id')} THEN 'unknown+' || {trim('d.customer_id')} || '@{DOMAIN}' ELSE 'unknown+row' || CAST(b.rb AS VARCHAR) || '@{DOMAIN}' END ELSE d.email END")} AS email,
-         d.phone, d.city, d.registration_date, d.pos
+         d.phone, d.city, d.registration_date, d.pos, d.last_pos
   FROM {p}_dedup d JOIN {p}_before b ON b.file_name = d.pos.f AND b.line_no = d.pos.l),
 {p}_clean AS (
   SELECT * FROM {p}_filled QUALIFY row_number() OVER (PARTITION BY email ORDER BY pos) = 1)
@@ -143,6 +143,6 @@ WITH {customers_cte()}
 SELECT f.customer_id, f.first_name, f.last_name, email, l.phone, l.city, l.registration_date
 FROM (SELECT email,
              arg_min({{'customer_id': customer_id, 'first_name': first_name, 'last_name': last_name}}, pos) AS f,
-             arg_max({{'phone': phone, 'city': city, 'registration_date': registration_date}}, pos) AS l
+             arg_max({{'phone': phone, 'city': city, 'registration_date': registration_date}}, last_pos) AS l
       FROM c_filled GROUP BY email)
 """

@@ -34,7 +34,7 @@ def purchase_history(
         orders.select("order_id", "customer_id")
         .join(per_order, "order_id")
         .groupBy("customer_id")
-        .agg(F.count_distinct("order_id").alias("total_orders"), F.sum("_rev").cast("double").alias("total_spent"))
+        .agg(F.count(F.lit(1)).alias("total_orders"), F.sum("_rev").cast("double").alias("total_spent"))
     )
     return (
         per_customer.join(customers, "customer_id")
@@ -100,11 +100,12 @@ def city_revenue(customers: DataFrame, orders: DataFrame, items: DataFrame) -> D
     return (
         orders.select("order_id", "customer_id")
         .join(per_order, "order_id")
+        .groupBy("customer_id").agg(F.count(F.lit(1)).alias("_orders"), F.sum("_rev").alias("_rev"))
         .join(customers.select("customer_id", "city"), "customer_id")
         .groupBy("city")
         .agg(
-            F.count_distinct("customer_id").alias("customers"),
-            F.count_distinct("order_id").alias("total_orders"),
+            F.count(F.lit(1)).alias("customers"),
+            F.sum("_orders").alias("total_orders"),
             F.sum("_rev").cast("double").alias("revenue"),
         )
     )
@@ -280,7 +281,7 @@ def rfm_measures(fact: DataFrame, as_of: str = "2025-01-01") -> DataFrame:
     """Recency, frequency and monetary value per customer of the fact."""
     return fact.groupBy("customer_id").agg(
         F.max("date_id").alias("last_purchase"),
-        F.count_distinct("sale_id").alias("frequency"),
+        F.count("sale_id").alias("frequency"),
         F.sum("amount").cast("decimal(22,2)").alias("monetary"),
     ).select(
         "customer_id",

@@ -57,13 +57,16 @@ def read_feed(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFra
     return df.select(*columns, *ORDER)
 
 
-def read_csv_feed(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def read_csv_feed(
+    spark: SparkSession, path: str, columns: Sequence[str], na_values: Sequence[str] = ()
+) -> DataFrame:
     """Read a folder of raw CSV landing files into the landed-feed shape.
 
-    Every column is read as text (no inference), an empty cell is null, and
-    each record gets its landing ``file_name`` and its ``line_no`` (header =
-    line 1, records numbered in file order).  Numbering uses the distributed
-    position machinery, so one very large file does not land in one task.
+    Every column is read as text (no inference); an empty cell and the texts in
+    ``na_values`` are null.  Quoted cells may hold line breaks and doubled
+    quotes, so each file is read by one task.  Each record gets its landing
+    ``file_name`` and its ``line_no`` (header = line 1, records numbered in
+    file order).
     """
     from kirana.operators.keys import assign_dense_keys
 
@@ -73,9 +76,11 @@ def read_csv_feed(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
         .option("header", True)
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", False)
+        .option("multiLine", True)
+        .option("escape", '"')
         .csv(path)
         .select(
-            *columns,
+            *(F.when(~F.col(c).isin(*na_values), F.col(c)).alias(c) if na_values else c for c in columns),
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_seq"),

@@ -3,7 +3,9 @@
 import datetime as dt
 from decimal import Decimal
 
-from kirana.plans.cleaning import clean_customers, clean_products, clean_sales, quality_counters, split_orders
+from kirana.plans.cleaning import (
+    clean_customers, clean_products, clean_sales, latest_customer_attributes, quality_counters, split_orders,
+)
 from kirana.sources.feeds import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, SALES_COLUMNS, feed_schema
 
 
@@ -69,6 +71,14 @@ def test_clean_customers(spark):
     assert out.deduped.count() == 5
 
 
+def test_latest_details_may_return_to_earlier_ones(spark):
+    # Made-up customer whose phone changes and changes back.
+    rows = [("C1", "Asha", "Rao", "asha@x.example", phone, "Pune", "2024-01-05", f, 2)
+            for f, phone in (("f1", "9876543210"), ("f2", "9876543211"), ("f3", "9876543210"))]
+    got = latest_customer_attributes(clean_customers(feed(spark, CUSTOMER_COLUMNS, rows))).collect()
+    assert [r.phone for r in got] == ["+91-9876543210"]
+
+
 def test_clean_products_medians_and_keys(spark):
     out = {(r.product_name, r.category): r for r in clean_products(products(spark)).result.collect()}
     assert set(out) == {("Kettle", "Home & Kitchen"), ("Mug", "Home & Kitchen"), ("Lamp", "Home & Kitchen"),

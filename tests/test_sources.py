@@ -28,6 +28,16 @@ def test_csv_feed_keeps_text_and_positions(spark, tmp_path):
     assert rows[("products_20240102_000.csv", 41)].product_id == "P039"
 
 
+def test_csv_feed_reads_quoted_text_and_missing_values(spark, tmp_path):
+    # Made-up products with a line break, doubled quotes and missing-value marks.
+    (tmp_path / "products_20240101_000.csv").write_text(
+        ",".join(PRODUCT_COLUMNS) + '\nP1,"Pan\nlarge",N/A,10,1\nP2,"The ""big"" mug",home,NA,2\n'
+    )
+    got = sorted(tuple(r) for r in read_csv_feed(spark, str(tmp_path), PRODUCT_COLUMNS, na_values=("NA", "N/A")).collect())
+    name = "products_20240101_000.csv"
+    assert got == [("P1", "Pan\nlarge", None, "10", "1", name, 2), ("P2", 'The "big" mug', "home", None, "2", name, 3)]
+
+
 def test_json_array_catalog_with_declared_schema(spark, tmp_path):
     docs = [
         {"product_id": "SKU-1", "name": "Phone", "category": "Electronics", "price": 100.0, "stock": 3,
