@@ -47,7 +47,7 @@ def mark_values(column: DataFrame) -> Broadcast:
 
     schema = "part int, bits binary"
     out = np.zeros((1 << BITS) // 8, np.uint8)
-    for row in column.mapInArrow(mark, schema).repartition("part").mapInArrow(unite, schema).toLocalIterator():
+    for row in column.mapInArrow(mark, schema).repartition("part").mapInArrow(unite, schema).collect():
         out[row.part * _PART : (row.part + 1) * _PART] |= np.frombuffer(row.bits, np.uint8)
     return column.sparkSession.sparkContext.broadcast(out)
 
@@ -91,7 +91,7 @@ def count_values(rows: DataFrame, values: Callable[[Iterator[pa.RecordBatch]], I
 
     schema = "part int, width int, counts binary"
     out = np.zeros(size, np.int64)
-    for row in rows.mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).toLocalIterator():
+    for row in rows.mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect():
         out[row.part * _PART : (row.part + 1) * _PART] += np.frombuffer(row.counts, f"u{row.width}").astype(np.int64)
     return rows.sparkSession.sparkContext.broadcast(out)
 

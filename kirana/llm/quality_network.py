@@ -108,7 +108,7 @@ def word_vectors(documents: DataFrame, text_col: str = "text") -> np.ndarray:
     each = documents.select(F.col(text_col).cast("string").alias("text")).mapInArrow(collect, schema)
     summed = each.repartition("block").mapInArrow(add, schema)
     out = np.zeros((_UNITS, DIMENSIONS))
-    for row in summed.toLocalIterator():
+    for row in summed.collect():
         out[row.block * _ROWS_PER_BLOCK : (row.block + 1) * _ROWS_PER_BLOCK] += np.frombuffer(row.total).reshape(-1, DIMENSIONS)
     return (out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
