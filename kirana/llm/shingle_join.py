@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -142,27 +143,41 @@ def _shared_tokens(prefixes: DataFrame) -> DataFrame:
     return materialize(tokens.join(materialize(several.select("token")), "token"))
 
 
-def _sets_of(documents: DataFrame, members: DataFrame, words: int) -> DataFrame:
-    """(key, tokens): the whole sorted set of each class in ``members`` (key)."""
+def _texts_of(documents: DataFrame, members: DataFrame, words: int) -> DataFrame:
+    """(key, text): a whole compressed text of each class in ``members`` (key).
+
+    Packed texts take a third of the room that their shingle hashes would.
+    """
     marked = mark_values(members)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
+        pack, seen = zstandard.ZstdCompressor(level=3), set()
         for batch in batches:
-            sets = {_set_key(s): s for s in shingle_sets(batch.column(0), words) if len(s)}
-            keys = np.array([k for k in sets if k not in seen], np.int64)
+            texts = batch.column(0)
+            rows = {_set_key(s): i for i, s in enumerate(shingle_sets(texts, words)) if len(s)}
+            keys = np.array([k for k in rows if k not in seen], np.int64)
             keys = keys[is_marked(marked.value, keys)]
             seen.update(keys.tolist())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys), pa.array([sets[k].tobytes() for k in keys.tolist()], pa.binary())], ["key", "tokens"]
-            )
+            packed = [pack.compress(texts[rows[k]].as_buffer()) for k in keys.tolist()]
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(packed, pa.binary())], ["key", "text"])
 
-    sets = documents.select("text").mapInArrow(run, "key long, tokens binary")
-    return sets.join(members, "key", "left_semi").dropDuplicates(["key"])
+    texts = documents.select("text").mapInArrow(run, "key long, text binary")
+    return texts.join(members, "key", "left_semi").dropDuplicates(["key"])
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of ``pairs`` whose sets reach the threshold."""
+    pairs = materialize(pairs.select("a", "b"))
+
+    def side(name: str) -> DataFrame:
+        """The texts that occur on one side of a pair; the others need no shuffle."""
+        marked = mark_values(pairs.select(name))
+
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(is_marked(marked.value, batch.column(0).to_numpy())))
+
+        return texts.mapInArrow(keep, texts.schema).toDF(name, f"text_{name}")
 
     def links(x: np.ndarray, y: np.ndarray) -> bool:
         small, large = sorted((len(x), len(y)))
@@ -175,17 +190,22 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return 100 * both >= percent * (len(x) + len(y) - both)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor()
+
+        def shingles(packed: pa.BinaryScalar) -> np.ndarray:
+            return next(shingle_sets(pa.array([unpack.decompress(packed.as_buffer())], pa.string()), words))
+
+        last, other = None, None
         for batch in batches:
-            one, two = batch.column(2), batch.column(3)
-            good = [
-                links(np.frombuffer(one[i].as_buffer(), np.int64), np.frombuffer(two[i].as_buffer(), np.int64))
-                for i in range(len(batch))
-            ]
+            good = []
+            for i, b in enumerate(batch.column(1).to_pylist()):
+                # Pairs come ordered by b, so its set serves several in a row.
+                if b != last:
+                    last, other = b, shingles(batch.column(3)[i])
+                good.append(links(shingles(batch.column(2)[i]), other))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    one = sets.select(F.col("key").alias("a"), F.col("tokens").alias("tokens_a"))
-    two = sets.select(F.col("key").alias("b"), F.col("tokens").alias("tokens_b"))
-    full = pairs.select("a", "b").join(one, "a").join(two, "b").select("a", "b", "tokens_a", "tokens_b")
+    full = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
     return full.mapInArrow(run, "a long, b long")
 
 
@@ -257,11 +277,11 @@ def near_copies(
 
     tokens = _shared_tokens(prefixes)
     members = materialize(tokens.select("key").distinct())
-    sets = materialize(_sets_of(docs, members, words))
+    texts = materialize(_texts_of(docs, members, words))
 
-    links = materialize(_verified(_pairs_with_pivots(tokens), sets, percent))
+    links = materialize(_verified(_pairs_with_pivots(tokens), texts, words, percent))
     labels = component_labels(links)
-    more = materialize(_verified(_pairs_across(tokens, labels, percent), sets, percent))
+    more = materialize(_verified(_pairs_across(tokens, labels, percent), texts, words, percent))
     if not more.isEmpty():
         known = labels.select(F.col("key").alias("a"), F.col("label").alias("b"))
         labels = component_labels(known.unionByName(more))
