@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kirana.session import materialize
+from kirana.llm.steps import written
 
 
 def _roots(parents: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def _roots(parents: DataFrame) -> DataFrame:
     current = parents.select("key", F.col("parent").alias("label"))
     while True:
         up = current.select(F.col("key").alias("label"), F.col("label").alias("upper"))
-        current = materialize(
+        current = written(
             current.join(up, "label", "left").select(
                 "key", F.coalesce("upper", "label").alias("label"), F.col("upper").isNotNull().alias("moved")
             )
@@ -34,12 +34,12 @@ def component_labels(links: DataFrame) -> DataFrame:
     smallest neighbour if that is smaller, replaces the ends of all links by
     their roots and goes on with the links that still join different roots.
     """
-    edges = materialize(links.where("a <> b").select("a", "b"))
+    edges = written(links.where("a <> b").select("a", "b"))
     placed = None
     while not edges.isEmpty():
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy(F.col("a").alias("key")).agg(F.min("b").alias("least"))
-        parents = materialize(least.select("key", F.least("key", "least").alias("parent")))
+        parents = written(least.select("key", F.least("key", "least").alias("parent")))
         roots = _roots(parents.where("parent < key"))
         top = parents.where("parent = key").select("key", F.col("key").alias("label"))
         labels = roots.unionByName(top)
@@ -48,11 +48,11 @@ def component_labels(links: DataFrame) -> DataFrame:
         else:
             newer = labels.select(F.col("key").alias("label"), F.col("label").alias("newer"))
             placed = placed.join(newer, "label", "left").select("key", F.coalesce("newer", "label").alias("label"))
-        placed = materialize(placed)
+        placed = written(placed)
         ends = labels.select(F.col("key").alias("a"), F.col("label").alias("to_a")), labels.select(
             F.col("key").alias("b"), F.col("label").alias("to_b")
         )
-        edges = materialize(
+        edges = written(
             edges.join(ends[0], "a").join(ends[1], "b").where("to_a <> to_b")
             .select(F.greatest("to_a", "to_b").alias("a"), F.least("to_a", "to_b").alias("b")).distinct()
         )

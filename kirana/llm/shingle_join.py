@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 
 from kirana.llm.bitmaps import count_values, counted, is_marked, mark_values
 from kirana.llm.links import component_labels
+from kirana.llm.steps import written
 from kirana.llm.text_arrays import find_words, hash_spans, mix, ngram_hashes, sorted_distinct, text_blocks
-from kirana.session import materialize
 
 WORDS = 5
 THRESHOLD_PERCENT = 75
@@ -116,7 +116,7 @@ def _shared_tokens(prefixes: DataFrame) -> DataFrame:
     the prefix: no more can be shared if this is the first shared one.
     """
     full = prefixes.where(F.size("prefix") > 0)
-    shared = materialize(
+    shared = written(
         full.select(F.explode("prefix").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("df"))
         .where("df > 1").select("token")
     )
@@ -137,10 +137,10 @@ def _shared_tokens(prefixes: DataFrame) -> DataFrame:
 
     # Most shingles are in one set only; they drop out before the shuffle.
     few = full.select("key", "n", "prefix").mapInArrow(possible, "key long, n long, rest long, token long")
-    tokens = materialize(few.join(shared, "token", "left_semi").distinct())
+    tokens = written(few.join(shared, "token", "left_semi").distinct())
     # Equal sets of different tasks are one class.
     several = tokens.groupBy("token").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first <> last")
-    return materialize(tokens.join(materialize(several.select("token")), "token"))
+    return written(tokens.join(written(several.select("token")), "token"))
 
 
 def _texts_of(documents: DataFrame, members: DataFrame, words: int) -> DataFrame:
@@ -167,7 +167,7 @@ def _texts_of(documents: DataFrame, members: DataFrame, words: int) -> DataFrame
 
 def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of ``pairs`` whose sets reach the threshold."""
-    pairs = materialize(pairs.select("a", "b"))
+    pairs = written(pairs.select("a", "b"))
 
     def side(name: str) -> DataFrame:
         """The texts that occur on one side of a pair; the others need no shuffle."""
@@ -221,7 +221,7 @@ def _pairs_with_pivots(tokens: DataFrame) -> DataFrame:
     their keys, so a token of any popularity adds a few pairs per class.
     """
     first = [F.min_by("key", F.xxhash64("key", F.lit(i))) for i in range(PIVOTS)]
-    pivots = materialize(tokens.groupBy("token").agg(F.array_distinct(F.array(*first)).alias("pivots")))
+    pivots = written(tokens.groupBy("token").agg(F.array_distinct(F.array(*first)).alias("pivots")))
     hits = (
         tokens.join(pivots, "token").select(F.col("key").alias("a"), F.explode("pivots").alias("b")).where("a <> b")
         .groupBy("a", "b").agg(F.count(F.lit(1)).alias("hits"))
@@ -237,16 +237,16 @@ def _pairs_across(tokens: DataFrame, labels: DataFrame, percent: int) -> DataFra
     One side leaves out the token's largest component, so a big group of near
     copies is never paired with itself.
     """
-    placed = materialize(
+    placed = written(
         tokens.join(labels, "key", "left").select("token", "key", "n", "rest", F.coalesce("label", "key").alias("part"))
     )
     parts = placed.groupBy("token", "part").agg(F.count(F.lit(1)).alias("size"))
-    largest = materialize(
+    largest = written(
         parts.groupBy("token")
         .agg(F.max_by("part", F.struct("size", "part")).alias("largest"), F.count(F.lit(1)).alias("parts"))
         .where("parts > 1").select("token", "largest")
     )
-    rest = materialize(placed.join(largest, "token").where("part <> largest").drop("largest"))
+    rest = written(placed.join(largest, "token").where("part <> largest").drop("largest"))
     x, y = rest.alias("x"), placed.alias("y")
     return (
         x.join(y, F.expr(
@@ -272,16 +272,16 @@ def near_copies(
     component of equal or linked texts that do have ids, else null.
     """
     docs = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    prefixes = materialize(_prefixes(docs, _popularity(docs, words), words, percent))
+    prefixes = written(_prefixes(docs, _popularity(docs, words), words, percent))
     info = prefixes.select("doc_id", "n", "key")
 
     tokens = _shared_tokens(prefixes)
-    members = materialize(tokens.select("key").distinct())
-    texts = materialize(_texts_of(docs, members, words))
+    members = written(tokens.select("key").distinct())
+    texts = written(_texts_of(docs, members, words))
 
-    links = materialize(_verified(_pairs_with_pivots(tokens), texts, words, percent))
+    links = written(_verified(_pairs_with_pivots(tokens), texts, words, percent))
     labels = component_labels(links)
-    more = materialize(_verified(_pairs_across(tokens, labels, percent), texts, words, percent))
+    more = written(_verified(_pairs_across(tokens, labels, percent), texts, words, percent))
     if not more.isEmpty():
         known = labels.select(F.col("key").alias("a"), F.col("label").alias("b"))
         labels = component_labels(known.unionByName(more))
@@ -290,11 +290,11 @@ def near_copies(
     classes = info.where("key is not null").groupBy("key").agg(
         F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("copies")
     )
-    placed = materialize(
+    placed = written(
         classes.join(labels, "key", "left").where("copies > 1 or label is not null")
         .select("key", "least", F.coalesce("label", "key").alias("label"))
     )
-    component = materialize(
+    component = written(
         placed.join(placed.groupBy("label").agg(F.min("least").alias("component_id")), "label")
         .select("key", "component_id")
     )
@@ -310,5 +310,5 @@ def keep_one_per_group(documents: DataFrame, id_col: str = "doc_id", text_col: s
     dropped together.
     """
     groups = near_copies(documents, id_col, text_col)
-    dropped = materialize(groups.where("component_id <> doc_id").select(F.col("doc_id").alias(id_col)))
+    dropped = written(groups.where("component_id <> doc_id").select(F.col("doc_id").alias(id_col)))
     return documents.join(dropped, id_col, "left_anti")
