@@ -63,12 +63,6 @@ def is_blank(c: ColumnOrName) -> Column:
     return col.isNull() | (trim_ws(col) == "")
 
 
-def blank_to_null(c: ColumnOrName) -> Column:
-    """Trimmed text, with empty text turned into null."""
-    t = trim_ws(c)
-    return F.when(t != "", t)
-
-
 def standard_phone(c: ColumnOrName, country: str = "91", length: int = 10) -> Column:
     """Standardize a phone number to ``+<country>-<digits>``.
 

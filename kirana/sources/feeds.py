@@ -25,12 +25,6 @@ CUSTOMER_COLUMNS = ("customer_id", "first_name", "last_name", "email", "phone",
 PRODUCT_COLUMNS = ("product_id", "product_name", "category", "price", "stock_quantity")
 SALES_COLUMNS = ("transaction_id", "customer_id", "product_id", "quantity", "unit_price", "transaction_date", "status")
 
-FEED_COLUMNS = {
-    "customer_feed": CUSTOMER_COLUMNS,
-    "product_feed": PRODUCT_COLUMNS,
-    "sales_feed": SALES_COLUMNS,
-}
-
 ORDER = ("file_name", "line_no")
 
 
@@ -92,8 +86,3 @@ def read_csv_feed(
         numbered.join(first, "file_name")
         .select(*columns, "file_name", (F.col("_pos") - F.col("_first") + 2).cast("int").alias("line_no"))
     )
-
-
-def landing_files_in_order(df: DataFrame) -> DataFrame:
-    """Distinct landing file names in landing order (a small table)."""
-    return df.select("file_name").distinct().orderBy("file_name")
