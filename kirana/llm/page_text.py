@@ -1,16 +1,17 @@
 """Main text of web pages, with site templates removed.
 
-Every element outside the article gets a hash of its whole subtree: tags and
-text.  Spark counts on how many pages of each host a subtree occurs; those on
-many pages belong to the site's template and are deleted.  Elements that say
-what they are (navigation, footers, forms, adverts, comments and so on) go
-too, even where their text differs from page to page.
+Every element outside the article, and every container inside it, gets a hash
+of its subtree.  Spark counts on how many pages of each host a subtree occurs;
+those on several pages belong to the site's template and are deleted.  Elements
+that say what they are (navigation, footers, forms, adverts, comments and so
+on) go too where their text differs from page to page.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -18,9 +19,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A subtree on this many pages of a host, and this share of them, is template.
+from kirana.llm.steps import written
+
+#: A subtree on this many pages of a host, each with other text around it, is template.
 LEAST_PAGES = 5
-LEAST_SHARE = 0.02
 
 #: Elements that never hold main text.
 DROPPED = frozenset((
@@ -32,10 +34,14 @@ DROPPED_NAMES = frozenset((
     "masthead menu nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget complementary contentinfo search"
 ).split())
+#: Elements whose text no reader sees as part of the page.
+WORDLESS = frozenset("script style template noscript iframe object svg canvas head title".split())
 MAIN = frozenset(("article", "main"))
+#: Elements inside an article that can belong to the template; paragraphs cannot.
+CONTAINERS = frozenset(("div", "section", "aside"))
 BLOCKS = frozenset((
-    "address article blockquote body caption dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr "
-    "html li main nav ol p pre section summary table tbody td tfoot th thead tr ul aside"
+    "address article blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr "
+    "html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul aside"
 ).split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -45,31 +51,44 @@ ENDS = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr":
 _NAMES = re.compile(r"[a-z]+")
 
 
+def _signed(number: int) -> int:
+    return (number & ((1 << 64) - 1)) - (1 << 63)
+
+
+@dataclass(eq=False, slots=True)
+class _Element:
+    tag: str
+    hidden: bool
+    #: No text is collected inside.
+    silent: bool
+    in_main: bool
+    counted: bool
+    digest: xxhash.xxh3_64 = field(default_factory=xxhash.xxh3_64)
+    lines: int = 0
+    shown: int = 0
+    size: int = 0
+
+
 class _Page(HTMLParser):
-    """Collects text blocks, each with the hashes of the open subtrees around it."""
+    """Collects text lines, each with the elements that were open around it."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, list[int]]] = []
+        self.lines: list[tuple[str, tuple[_Element, ...]]] = []
         self.text: list[str] = []
-        self.open: list[dict] = []
-        self.hidden = 0
+        self.open: list[_Element] = []
+        self.silent = 0
         self.main = 0
-        self.hashes: list[int] = []
 
     def _end_block(self) -> None:
         line = " ".join("".join(self.text).split())
         self.text.clear()
         if line:
-            # Subtrees are hashed when they end; until then the frame stands in.
-            self.blocks.append((line, [id_ for f in self.open if (id_ := f["number"]) is not None]))
-            for frame in self.open:
-                if frame["number"] is not None:
-                    frame["digest"].update(line)
+            self.lines.append((line, tuple(self.open)))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
-            if tag == "br" and not self.hidden:
+            if tag == "br" and not self.silent:
                 self.text.append(" ")
             elif tag == "hr":
                 self._end_block()
@@ -83,70 +102,100 @@ class _Page(HTMLParser):
         hidden = tag in DROPPED or (tag == "header" and not in_main) or (
             tag not in ("html", "body", *MAIN) and not DROPPED_NAMES.isdisjoint(_NAMES.findall(named))
         ) or any(k == "hidden" for k, _ in attrs)
-        frame = {"tag": tag, "hidden": hidden, "main": tag in MAIN, "number": None}
-        if not (self.hidden or hidden or in_main or tag in MAIN) and tag in BLOCKS and tag not in ("html", "body"):
-            frame["number"] = len(self.hashes)
-            frame["digest"] = xxhash.xxh3_64(f"{tag} {named}")
-            self.hashes.append(0)
-        self.hidden += hidden
-        self.main += frame["main"]
-        self.open.append(frame)
+        if tag in MAIN:
+            for around in self.open:
+                around.counted = False
+        element = _Element(
+            tag, hidden, tag in WORDLESS or (hidden and tag not in BLOCKS), in_main,
+            tag in CONTAINERS if in_main else tag in BLOCKS and tag not in ("html", "body", *MAIN),
+        )
+        element.digest.update(f"{tag} {named}")
+        self.silent += element.silent
+        self.main += tag in MAIN
+        self.open.append(element)
 
     def _innermost_block(self) -> str:
-        return next((f["tag"] for f in reversed(self.open) if f["tag"] in BLOCKS), "")
+        return next((e.tag for e in reversed(self.open) if e.tag in BLOCKS), "")
 
     def _close(self, tag: str) -> None:
         while self.open:
-            if self.open[-1]["tag"] in BLOCKS:
+            if self.open[-1].tag in BLOCKS:
                 self._end_block()
-            frame = self.open.pop()
-            self.hidden -= frame["hidden"]
-            self.main -= frame["main"]
-            if frame["number"] is not None:
-                self.hashes[frame["number"]] = frame["digest"].intdigest() - (1 << 63)
-            if frame["tag"] == tag:
+            element = self.open.pop()
+            self.silent -= element.silent
+            self.main -= element.tag in MAIN
+            if element.tag == tag:
                 break
 
     def handle_endtag(self, tag: str) -> None:
-        if any(f["tag"] == tag for f in self.open):
+        if any(e.tag == tag for e in self.open):
             self._close(tag)
         elif tag in BLOCKS:
             self._end_block()
 
     def handle_data(self, data: str) -> None:
-        if not self.hidden:
+        if not self.silent:
             self.text.append(data)
 
-    def finish(self) -> list[tuple[str, list[int]]]:
+    def finish(self) -> tuple[list[tuple[str, list[int]]], list[tuple[int, int]]]:
         self.close()
         while self.open:
-            self._close(self.open[-1]["tag"])
+            self._close(self.open[-1].tag)
         self._end_block()
-        return [(line, [self.hashes[i] for i in within]) for line, within in self.blocks]
-
-
-def page_blocks(html: str | None) -> list[tuple[str, list[int]]]:
-    """Text blocks in page order, each with the hashes of the subtrees it lies in.
-
-    Blocks inside an article or main element have none: passages that an
-    article shares with others are still its text.
+        shown, main_size, blocks, elements = 0, 0, [], {}
+        for line, around in self.lines:
+            first = next((i for i, e in enumerate(around) if e.hidden), None)
+            number = xxhash.xxh3_64_intdigest(line)
+            # Hidden text changes from page to page, so it stays out of the hashes around it.
+            for element in around[first or 0 :]:
+                element.digest.update(f"\n{line}")
+                element.size += len(line)
+                element.shown += number if first is None else 0
+                elements[id(element)] = element
+            if first is None:
+                shown += number
+                main_size += len(line) if any(e.tag in MAIN for e in around) else 0
+                blocks.append((line, around))
+        # What holds most of an article is its body, not template.
+        counted = {
+            i: _signed(e.digest.intdigest()) for i, e in elements.items()
+            if e.counted and not (e.in_main and 2 * e.size > main_size)
+        }
+        return (
+            [(line, [counted[id(e)] for e in around if id(e) in counted]) for line, around in blocks],
+            list({(number, _signed(shown - elements[i].shown)) for i, number in counted.items()}),
+        )
+
+
+def page_blocks(html: str | None) -> tuple[list[tuple[str, list[int]]], list[tuple[int, int]]]:
+    """Text blocks in page order with the hashes of the subtrees they lie in, and all subtrees.
+
+    Each subtree comes with a hash of the page's other text, so that copies of
+    one page can be told from pages that share a template.  Paragraphs inside
+    an article have no hash: passages that an article shares with others are
+    still its text.
     """
     page = _Page()
     page.feed(html or "")
     return page.finish()
 
 
-_BLOCKS = "array<struct<line:string,within:array<long>>>"
-
-
 def _parsed(pages: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("line", pa.string()), ("within", pa.list_(pa.int64()))]))
+        long = pa.int64()
+        blocks = pa.list_(pa.struct([("line", pa.string()), ("within", pa.list_(long))]))
+        subtrees = pa.list_(pa.struct([("subtree", long), ("rest", long)]))
         for batch in batches:
-            found = [[{"line": a, "within": b} for a, b in page_blocks(h.as_py())] for h in batch.column(4)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(found, kind)], ["row", "host", "page_id", "url", "blocks"])
-
-    return pages.mapInArrow(run, f"row long, host string, page_id long, url string, blocks {_BLOCKS}")
+            found = [page_blocks(h.as_py()) for h in batch.column(4)]
+            yield pa.RecordBatch.from_arrays([
+                *batch.columns[:4], pa.array([[{"line": a, "within": b} for a, b in f[0]] for f in found], blocks),
+                pa.array([[{"subtree": a, "rest": b} for a, b in f[1]] for f in found], subtrees),
+            ], ["row", "host", "page_id", "url", "blocks", "subtrees"])
+
+    return pages.mapInArrow(
+        run, "row long, host string, page_id long, url string, blocks array<struct<line:string,within:array<long>>>,"
+        " subtrees array<struct<subtree:long,rest:long>>",
+    )
 
 
 def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -161,23 +210,16 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
         F.xxhash64(F.col(id_col), url, html).alias("row"), host.alias("host"), F.col(id_col).cast("long").alias("page_id"),
         url.alias("url"), html.alias("html"),
     )
-    parsed = _parsed(given)
-    lines = lambda blocks: F.array_join(F.transform(blocks, lambda b: b["line"]), "\n")
-    outside = F.exists("blocks", lambda b: F.size(b["within"]) > 0)
-
-    # Only pages with text outside their article take part in the counts.
-    subtrees = parsed.where(outside).select(
-        "row", "host", F.explode(F.array_distinct(F.flatten(F.transform("blocks", lambda b: b["within"])))).alias("subtree")
-    )
-    sizes = given.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    template = (
-        subtrees.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_PAGES)
-        .join(sizes, "host").where(F.col("n") >= LEAST_SHARE * F.col("pages")).select("host", "subtree")
-    )
-    gone = subtrees.join(template, ["host", "subtree"]).groupBy("row").agg(F.collect_set("subtree").alias("gone"))
-    rest = parsed.where(outside).join(gone, "row", "left").withColumn(
-        "blocks", F.expr("filter(blocks, b -> gone is null or not arrays_overlap(b.within, gone))")
-    )
-    return parsed.where(~outside).select("page_id", "url", lines("blocks").alias("text")).unionByName(
-        rest.select("page_id", "url", lines("blocks").alias("text"))
+    parsed = written(_parsed(given))
+    template = parsed.select("host", F.inline("subtrees")).groupBy("host", "subtree").agg(
+        F.countDistinct("rest").alias("n")
+    ).where(F.col("n") >= LEAST_PAGES).select("host", "subtree")
+    # Only text that names have not hidden already is looked up.
+    within = F.array_distinct(F.flatten(F.transform("blocks", lambda b: b["within"])))
+    found = parsed.select("row", "host", F.explode(within).alias("subtree")).join(template, ["host", "subtree"])
+    # Written first, so that the page texts are only shuffled when this is large.
+    gone = written(found.groupBy("row").agg(F.collect_set("subtree").alias("gone")))
+    left = F.expr("filter(blocks, b -> gone is null or not arrays_overlap(b.within, gone))")
+    return parsed.drop("subtrees").join(gone, "row", "left").select(
+        "page_id", "url", F.array_join(F.transform(left, lambda b: b["line"]), "\n").alias("text")
     )
