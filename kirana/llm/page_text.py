@@ -9,7 +9,6 @@ on) go too where their text differs from page to page.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -28,12 +27,17 @@ LEAST_PAGES = 5
 DROPPED = frozenset((
     "nav footer aside form script style template noscript iframe object svg canvas button select textarea dialog menu head title"
 ).split())
-#: Words in class, id or role that name parts around the main text.
+#: Whole classes, ids and roles that name parts around the main text.
 DROPPED_NAMES = frozenset((
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent footer header "
     "masthead menu nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored "
-    "subscribe toolbar widget complementary contentinfo search"
+    "subscribe toolbar widget complementary contentinfo search "
+    "site-header site-footer page-footer site-nav main-nav site-navigation main-navigation nav-menu main-menu cookie-banner "
+    "cookie-notice cookie-consent ad-slot ad-container ad-banner comment-list comments-area comment-section related-posts "
+    "related-articles share-buttons social-share social-links newsletter-signup widget-area"
 ).split())
+#: Inside an article these names belong to its own title.
+TITLE_NAMES = frozenset(("header", "masthead", "banner"))
 #: Elements whose text no reader sees as part of the page.
 WORDLESS = frozenset("script style template noscript iframe object svg canvas head title".split())
 MAIN = frozenset(("article", "main"))
@@ -48,8 +52,6 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: A new one of these ends an open one of the same group.
 ENDS = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 
-_NAMES = re.compile(r"[a-z]+")
-
 
 def _signed(number: int) -> int:
     return (number & ((1 << 64) - 1)) - (1 << 63)
@@ -79,6 +81,9 @@ class _Page(HTMLParser):
         self.open: list[_Element] = []
         self.silent = 0
         self.main = 0
+        #: Hidden elements that hold an article, and whether one lies outside of them.
+        self.wrappers: list[_Element] = []
+        self.plain_main = False
 
     def _end_block(self) -> None:
         line = " ".join("".join(self.text).split())
@@ -99,12 +104,21 @@ class _Page(HTMLParser):
             self._end_block()
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
         in_main = bool(self.main)
+        names = DROPPED_NAMES.intersection(named.replace("_", "-").split())
         hidden = tag in DROPPED or (tag == "header" and not in_main) or (
-            tag not in ("html", "body", *MAIN) and not DROPPED_NAMES.isdisjoint(_NAMES.findall(named))
+            tag not in ("html", "body", *MAIN) and bool(names - TITLE_NAMES if in_main else names)
         ) or any(k == "hidden" for k, _ in attrs)
         if tag in MAIN:
             for around in self.open:
                 around.counted = False
+            wrappers = [e for e in self.open if e.hidden]
+            self.wrappers += wrappers
+            for around in wrappers:
+                around.hidden = around.tag != "form" and tag != "main"
+                if around.silent and around.tag not in WORDLESS:
+                    around.silent = False
+                    self.silent -= 1
+            self.plain_main |= not any(e.hidden for e in wrappers)
         element = _Element(
             tag, hidden, tag in WORDLESS or (hidden and tag not in BLOCKS), in_main,
             tag in CONTAINERS if in_main else tag in BLOCKS and tag not in ("html", "body", *MAIN),
@@ -142,6 +156,10 @@ class _Page(HTMLParser):
         while self.open:
             self._close(self.open[-1].tag)
         self._end_block()
+        # Beside the page's own article, those in comments or teasers stay hidden.
+        if not self.plain_main:
+            for element in self.wrappers:
+                element.hidden = False
         shown, main_size, blocks, elements = 0, 0, [], {}
         for line, around in self.lines:
             first = next((i for i, e in enumerate(around) if e.hidden), None)
