@@ -7,6 +7,7 @@ marks the others, so their rows measure accuracy.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,10 +19,14 @@ from kirana.llm.license_rules import find_licences
 from kirana.llm.page_text import extract_pages
 from kirana.llm.perplexity_rules import apply_quality_rules
 from kirana.llm.quality_network import GOOD_FROM, fit_network, score_quality, word_vectors
+from kirana.llm.shard_shuffle import read_shards, write_shards
 from kirana.llm.shingle_join import near_copies
 from kirana.llm.sql_bpe import encode_documents
+from kirana.llm.steps import written
 from kirana.llm.token_store import read_tokens, write_tokens
 from kirana.llm.toxic_terms import TOXIC_FROM, learn_terms, score_toxicity
+from kirana.llm.vector_codes import compress_vectors
+from kirana.llm.word_runs import find_word_runs
 from kirana.session import scratch_dir
 
 
@@ -109,3 +114,49 @@ def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that every document states."""
     return find_licences(_table(spark, data_dir, "documents"))
+
+
+def shuffle_into_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to eight shuffled shards and tell each one's shard and slot.
+
+    ``law`` names what holds for the shards: their numbers of ``rows`` differ
+    by one at most.  Another number of shards deals all rows anew, so
+    ``grown_shard`` is null.
+    """
+    source, target = f"{data_dir}/documents.parquet", f"{scratch_dir(spark, 'shards')}/documents"
+    write_shards(spark, source, target, shards=8)
+    text = F.coalesce("text", F.lit(""))
+    return read_shards(spark, source, target).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def summarize_word_runs(documents: DataFrame) -> DataFrame:
+    """Number of word runs of every document, the run with most periods, and digests of all runs and of the collapsed text."""
+    found = find_word_runs(documents)
+    # Fractions are compared exactly, as products; the runs come by start and period.
+    best = F.aggregate(
+        "runs", F.get("runs", F.lit(0)),
+        lambda a, r: F.when(r["length"] * a["period"] > a["length"] * r["period"], r).otherwise(a),
+    )
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    ).select(
+        "doc_id", "n_runs", "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256",
+    )
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with their squared error alone and summed per label."""
+    codes, books = compress_vectors(_table(spark, data_dir, "embeddings"), keep=["label"])
+    codes = written(codes)
+    digest = hashlib.sha256(",".join(map(str, books.astype(int).ravel().tolist())).encode()).hexdigest()
+    totals = written(codes.groupBy("label").agg(F.sum("error").alias("label_error"))).withColumnRenamed("label", "_label")
+    return codes.join(totals, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
