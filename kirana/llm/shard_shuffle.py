@@ -23,6 +23,8 @@ from kirana.llm.text_arrays import mix
 FEISTEL_ROUNDS = 6
 #: Rows per output file; a shard is a folder of files in slot order.
 ROWS_PER_FILE = 100_000
+#: A table of more files joins their offsets by a shuffle instead of a broadcast.
+BROADCAST_FILES = 500_000
 
 
 def _network(n: int, seed: int) -> tuple[np.uint64, np.ndarray]:
@@ -88,6 +90,8 @@ def write_shards(
     first_rows = spark.createDataFrame(
         [(r["path"], before) for r, before in zip(counts, ends, strict=False)], "_path string, _first long"
     )
+    if len(counts) <= BROADCAST_FILES:
+        first_rows = F.broadcast(first_rows)
 
     @F.pandas_udf("long")
     def place(rows: pd.Series) -> pd.Series:
