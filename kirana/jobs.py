@@ -18,7 +18,7 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kirana.plans import analytics, catalog, cleaning, etl, profiling, reports, warehouse
+from kirana.plans import analytics, catalog, cleaning, etl, period_loads, profiling, reports, warehouse
 from kirana.session import scratch_dir
 from kirana.sources.feeds import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, SALES_COLUMNS
 from kirana.sources.store import TableStore
@@ -165,6 +165,12 @@ def etl_rerun_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.run_etl(spark, f, store)
 
 
+def etl_daily_batches_by_period(spark: SparkSession, data_dir: str, period: str = "month") -> DataFrame:
+    """The feeds loaded one landing month (or week) at a time; returns what each period added."""
+    store = TableStore(spark, scratch_dir(spark, "etl-by-period"))
+    return period_loads.load_by_period(spark, feeds(spark, data_dir), store, period)
+
+
 # ----------------------------------------------------- feed mappings
 def standard_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct raw phone text with its standard form."""

@@ -25,27 +25,38 @@ def require(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.dropna(subset=list(columns))
 
 
-def impute_median(df: DataFrame, column: str, by: str, output_type: str | None = None) -> DataFrame:
+def impute_median(
+    df: DataFrame, column: str, by: str, output_type: str | None = None, within: Sequence[str] = ()
+) -> DataFrame:
     """Fill nulls of ``column`` with the median of its ``by`` group.
 
     A group without any value takes the median of the whole column.  Medians
     are exact (the middle pair is averaged) and computed once per group by a
     hash aggregation; the per-group table joins back without a forced
-    broadcast, and the overall median is a single value.
+    broadcast, and the overall median is a single value.  With ``within``,
+    every combination of those columns takes medians of its own rows only.
     """
     out_type = output_type or dict(df.dtypes)[column]
     value = F.col(column).cast("double")
-    medians = df.groupBy(F.col(by).alias("_group")).agg(F.median(value).alias("_group_median"))
-    overall = df.agg(F.median(value)).first()[0]
-    filled = df.join(medians, df[by].eqNullSafe(medians["_group"]), "left").drop("_group")
+    own = [F.col(c).alias(f"_{c}") for c in within]
+    medians = df.groupBy(*own, F.col(by).alias("_group")).agg(F.median(value).alias("_group_median"))
+    same = df[by].eqNullSafe(medians["_group"])
+    for c in within:
+        same &= df[c].eqNullSafe(medians[f"_{c}"])
+    filled = df.join(medians, same, "left").drop("_group", *(f"_{c}" for c in within))
+    if within:
+        whole = df.groupBy(*own).agg(F.median(value).alias("_whole_median"))
+        same = F.lit(True)
+        for c in within:
+            same &= filled[c].eqNullSafe(whole[f"_{c}"])
+        filled = filled.join(whole, same, "left").drop(*(f"_{c}" for c in within))
+        overall = F.col("_whole_median")
+    else:
+        overall = F.lit(df.agg(F.median(value)).first()[0])
     return filled.withColumn(
         column,
-        F.coalesce(
-            F.col(column),
-            F.col("_group_median").cast(out_type),
-            F.lit(overall).cast(out_type),
-        ),
-    ).drop("_group_median")
+        F.coalesce(F.col(column), F.col("_group_median").cast(out_type), overall.cast(out_type)),
+    ).drop("_group_median", "_whole_median")
 
 
 def split_by_references(

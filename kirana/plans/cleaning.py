@@ -18,6 +18,7 @@ source order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -66,9 +67,17 @@ class CustomerCleaning:
         return self.cleaned.select(*CLEAN_CUSTOMER_COLUMNS)
 
 
-def clean_customers(feed: DataFrame, domain: str = PLACEHOLDER_DOMAIN) -> CustomerCleaning:
-    """Clean a customer feed; see the module doc for the step order."""
+def clean_customers(
+    feed: DataFrame, domain: str = PLACEHOLDER_DOMAIN, within: Sequence[str] = (), whole: DataFrame | None = None
+) -> CustomerCleaning:
+    """Clean a customer feed; see the module doc for the step order.
+
+    With ``within``, rows that differ in those columns are separate batches:
+    each is cleaned on its own.  Row numbers in placeholder emails count the
+    rows of ``whole``, by default ``feed``.
+    """
     std = feed.select(
+        *within,
         "customer_id",
         trim_ws("first_name").alias("first_name"),
         trim_ws("last_name").alias("last_name"),
@@ -78,11 +87,11 @@ def clean_customers(feed: DataFrame, domain: str = PLACEHOLDER_DOMAIN) -> Custom
         standard_date("registration_date").alias("registration_date"),
         *ORDER,
     )
-    deduped = drop_exact_duplicates(std, CUSTOMER_COLUMNS, ORDER, last="last_position")
+    deduped = drop_exact_duplicates(std, [*within, *CUSTOMER_COLUMNS], ORDER, last="last_position")
     # A placeholder for a row with neither email nor id uses the number of
     # feed rows (copies included) before it in source order.
     targets = deduped.where(is_blank("email") & is_blank("customer_id")).select(*ORDER)
-    before = rows_before_in_files(feed, targets, name="_before")
+    before = rows_before_in_files(feed if whole is None else whole, targets, name="_before")
     with_pos = deduped.join(before, list(ORDER), "left")
     placeholder = F.when(
         ~is_blank("customer_id"),
@@ -91,7 +100,7 @@ def clean_customers(feed: DataFrame, domain: str = PLACEHOLDER_DOMAIN) -> Custom
     filled = with_pos.withColumn(
         "email", trim_ws(F.when(is_blank("email"), placeholder).otherwise(F.col("email")))
     ).drop("_before", "copies")
-    cleaned = first_per_key(filled.drop("last_position"), ["email"], list(ORDER))
+    cleaned = first_per_key(filled.drop("last_position"), [*within, "email"], list(ORDER))
     return CustomerCleaning(std, deduped, filled, cleaned)
 
 
@@ -123,9 +132,14 @@ class ProductCleaning:
         return self.cleaned.select(*CLEAN_PRODUCT_COLUMNS)
 
 
-def clean_products(feed: DataFrame) -> ProductCleaning:
-    """Clean a product feed; see the module doc for the step order."""
+def clean_products(feed: DataFrame, within: Sequence[str] = ()) -> ProductCleaning:
+    """Clean a product feed; see the module doc for the step order.
+
+    With ``within``, rows that differ in those columns are separate batches:
+    each is cleaned on its own, medians included.
+    """
     parsed = feed.select(
+        *within,
         "product_id",
         trim_ws("product_name").alias("product_name"),
         canonical_category("category").alias("category"),
@@ -133,7 +147,8 @@ def clean_products(feed: DataFrame) -> ProductCleaning:
         plain_decimal("stock_quantity").alias("stock"),
         *ORDER,
     )
-    imputed = impute_median(parsed, "price", "category").select(
+    imputed = impute_median(parsed, "price", "category", within=within).select(
+        *within,
         "product_id",
         "product_name",
         "category",
@@ -141,7 +156,7 @@ def clean_products(feed: DataFrame) -> ProductCleaning:
         F.coalesce(truncate_to_long("stock"), F.lit(0).cast("bigint")).alias("stock_quantity"),
         *ORDER,
     )
-    cleaned = first_per_key(imputed, ["product_name", "category"], list(ORDER))
+    cleaned = first_per_key(imputed, [*within, "product_name", "category"], list(ORDER))
     return ProductCleaning(parsed, cleaned)
 
 
@@ -158,7 +173,8 @@ class SalesCleaning:
         return self.cleaned.select(*CLEAN_SALES_COLUMNS)
 
 
-def _standardize_sales(feed: DataFrame) -> DataFrame:
+def standardize_sales(feed: DataFrame) -> DataFrame:
+    """Every sales line with trimmed ids and status and parsed numbers."""
     return feed.select(
         trim_ws("transaction_id").alias("transaction_id"),
         trim_ws("customer_id").alias("customer_id"),
@@ -224,7 +240,7 @@ def sales_positions(feed: DataFrame) -> DataFrame:
     Re-landed copies share a position; a partial aggregation collapses them
     before the shuffle, however many copies there are.
     """
-    std = _standardize_sales(feed)
+    std = standardize_sales(feed)
     return std.groupBy(*SALES_COLUMNS, *ORDER).agg(F.count(F.lit(1)).alias("copies"))
 
 

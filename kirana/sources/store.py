@@ -22,6 +22,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -88,8 +89,9 @@ class TableStore:
         version = self.version() + 1
         run = uuid.uuid4().hex[:12]
         rows = [("", "", run)] + [(t, p, run) for t, ps in sorted(tables.items()) for p in ps]
+        columns = dict(zip(("table", "path", "run"), map(list, zip(*rows, strict=True)), strict=True))
         (
-            self.spark.createDataFrame(rows, "table string, path string, run string")
+            self.spark.createDataFrame(pa.table(columns))  # Arrow data needs no Python worker
             .coalesce(1)
             .write.mode("errorifexists")
             .json(f"{self.root}/_manifest/version={version}")
