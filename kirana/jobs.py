@@ -91,11 +91,14 @@ def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_products(feeds(spark, data_dir).products).result
 
 
-def _sales(spark, data_dir) -> cleaning.SalesCleaning:
+def _cleaned(spark, data_dir, keys=("transaction_id",)):
     f = feeds(spark, data_dir)
-    cust = cleaning.clean_customers(f.customers).cleaned
-    prod = cleaning.clean_products(f.products).cleaned
-    return cleaning.clean_sales(f.sales, cust, prod)
+    cust, prod = cleaning.clean_customers(f.customers), cleaning.clean_products(f.products)
+    return cust, prod, cleaning.clean_sales(f.sales, cust.cleaned, prod.cleaned, keys)
+
+
+def _sales(spark, data_dir) -> cleaning.SalesCleaning:
+    return _cleaned(spark, data_dir)[2]
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +111,17 @@ def sales_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sales(spark, data_dir).rejects
 
 
+def recovered_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales rejected for an unknown code that leads to a padded or removed duplicate master row."""
+    return cleaning.recover_sales(*_cleaned(spark, data_dir))
+
+
+def price_realization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid amounts against list prices in force, per month and category."""
+    _, products, sales = _cleaned(spark, data_dir)
+    return reports.price_realization(sales.cleaned, products.cleaned, profiling.product_price_changes(feeds(spark, data_dir).products))
+
+
 def split_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned sales grouped into orders with their total amount."""
     orders, _items = cleaning.split_orders(_sales(spark, data_dir).cleaned)
@@ -151,6 +165,14 @@ def load_orders_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl_store(spark, data_dir).read("order_items")
 
 
+def load_multi_line_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with all products of their transaction, loaded with generated keys; one row per order."""
+    stored = etl_store(spark, data_dir)
+    store = TableStore(spark, scratch_dir(spark, "multi-line-orders"))
+    cleaned = _cleaned(spark, data_dir, keys=("transaction_id", "product_id"))
+    return etl.load_multi_line_orders(*cleaned, stored.read("customers"), stored.read("products"), store)
+
+
 def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-to-end load into a fresh store; returns the stored orders."""
     store = TableStore(spark, scratch_dir(spark, "etl-run"))
@@ -331,6 +353,23 @@ def warehouse_incremental(spark: SparkSession, data_dir: str, cutoff: str = "202
     return warehouse.warehouse_incremental(store, staging(spark, data_dir), cutoff)["dim_customer"]
 
 
+def declared_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star created from its declared columns and loaded; one row per column with how far it is filled."""
+    return warehouse.declared_star_tables(TableStore(spark, scratch_dir(spark, "declared-star")), staging(spark, data_dir))
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every past version of the staged customers with its period of validity, written as a table."""
+    store = TableStore(spark, scratch_dir(spark, "history"))
+    store.write_all(replace={"customer_history": warehouse.customer_history(staging(spark, data_dir).customers)})
+    return store.read("customer_history")
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of each month as first reported and as known now."""
+    return warehouse.revenue_restatements(staging(spark, data_dir).sales)
+
+
 def quarantined_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales held back from the fact because their latest version lacks a key field."""
     return warehouse.quarantined_sales(staging(spark, data_dir).sales)

@@ -5,7 +5,7 @@ result is one row per rule with the number of rows breaking it; rules with
 no violation are listed with 0.  Not-null and length rules of a table are
 computed in one aggregation; a unique rule is a grouped count (partial
 aggregation keeps a hot value cheap); a reference rule is an anti join
-against the parent's distinct keys.
+against the parent's keys.
 """
 
 from __future__ import annotations
@@ -38,13 +38,15 @@ def check_constraints(table: str, df: DataFrame, rules: TableRules) -> list[Data
             F.coalesce(F.col("v"), F.lit(0)).cast("bigint").alias("violations"),
         )
 
-    checks = [(f"n|{c}", F.count_if(F.col(c).isNull())) for c in rules.not_null]
-    checks += [(f"l|{c}", F.count_if(F.length(c) > n)) for c, n in rules.max_length.items()]
+    checks = [("not_null", c, F.count_if(F.col(c).isNull())) for c in rules.not_null]
+    checks += [("max_length", c, F.count_if(F.length(c) > n)) for c, n in rules.max_length.items()]
     if checks:
-        wide = df.agg(*[expr.alias(name) for name, expr in checks])
-        for name, _ in checks:
-            kind, col = name.split("|", 1)
-            out.append(row("not_null" if kind == "n" else "max_length", col, wide.select(F.col(f"`{name}`").alias("v"))))
+        # All counts come from one scan, as one row that is turned into one row per rule.
+        found = [
+            F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.lit(c).alias("columns"), n.alias("violations"))
+            for rule, c, n in checks
+        ]
+        out.append(df.agg(F.array(*found).alias("found")).select(F.inline("found")))
     for cols in rules.unique:
         present = df
         if len(cols) == 1:
@@ -52,7 +54,7 @@ def check_constraints(table: str, df: DataFrame, rules: TableRules) -> list[Data
         counts = present.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
         out.append(row("unique", ",".join(cols), counts.agg(F.sum(F.when(F.col("n") > 1, F.col("n"))).alias("v"))))
     for col, parent, parent_col, _name in rules.references:
-        keys = parent.select(F.col(parent_col).alias(col)).distinct()
+        keys = parent.select(F.col(parent_col).alias(col))
         orphans = df.join(keys, col, "left_anti")
         out.append(row("references", col, orphans.agg(F.count(F.lit(1)).alias("v"))))
     return out

@@ -95,39 +95,32 @@ def rows_before(df: DataFrame, order: Sequence[str], name: str = "rows_before")
 
 def rows_before_in_files(
     df: DataFrame, targets: DataFrame, file_col: str = "file_name", line_col: str = "line_no",
-    name: str = "rows_before",
+    name: str = "rows_before", block: int = 10_000,
 ) -> DataFrame:
     """:func:`rows_before` for the positions in ``targets`` only.
 
-    Rows before a position are the rows of all earlier files plus the rows of
-    its own file with a smaller line.  The first part needs only one row per
-    file; the second ranks the lines of the files that hold a target, so the
-    whole table is never range-partitioned when few positions are asked for.
+    Rows are counted per block of ``block`` lines.  Before a position lie all
+    earlier files, the earlier blocks of its file, and the smaller lines of its
+    own block, the only ones that are ranked.
     """
-    per_file = df.groupBy(file_col).agg(F.count(F.lit(1)).alias("_fn"))
-    offsets = per_file.select(
-        file_col,
-        F.coalesce(
-            F.sum("_fn").over(Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_foff"),
-    )
-    wanted_files = targets.select(file_col).distinct()
-    subset = df.join(wanted_files, file_col, "left_semi")
-    ranked = rows_before(subset, [file_col, line_col], "_sub")
-    sub_offsets = subset.groupBy(file_col).agg(F.count(F.lit(1)).alias("_fn")).select(
-        file_col,
-        F.coalesce(
-            F.sum("_fn").over(Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_soff"),
+    at = F.floor(F.col(line_col) / block).alias("_block")
+    counted = df.groupBy(file_col, at).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = (Window.unboundedPreceding, -1)
+    in_file = Window.partitionBy(file_col).orderBy("_block").rowsBetween(*earlier)
+    files = counted.groupBy(file_col).agg(F.sum("_n").alias("_n")).select(
+        file_col, F.coalesce(F.sum("_n").over(Window.orderBy(file_col).rowsBetween(*earlier)), F.lit(0)).alias("_files")
     )
-    within = ranked.join(sub_offsets, file_col).select(
-        file_col, line_col, (F.col("_sub") - F.col("_soff")).alias("_within")
+    blocks = counted.select(file_col, "_block", F.coalesce(F.sum("_n").over(in_file), F.lit(0)).alias("_blocks"))
+    wanted = targets.select(file_col, line_col, at).distinct()
+    lines = (
+        df.select(file_col, line_col, at).join(wanted.select(file_col, "_block").distinct(), [file_col, "_block"], "left_semi")
+        .groupBy(file_col, "_block", line_col).agg(F.count(F.lit(1)).alias("_n"))
     )
+    in_block = Window.partitionBy(file_col, "_block").orderBy(line_col).rowsBetween(*earlier)
+    ranked = lines.select(file_col, line_col, F.coalesce(F.sum("_n").over(in_block), F.lit(0)).alias("_lines"))
     return (
-        targets.select(file_col, line_col).distinct()
-        .join(within, [file_col, line_col])
-        .join(offsets, file_col)
-        .select(file_col, line_col, (F.col("_foff") + F.col("_within")).alias(name))
+        wanted.join(ranked, [file_col, line_col]).join(blocks, [file_col, "_block"]).join(files, file_col)
+        .select(file_col, line_col, (F.col("_files") + F.col("_blocks") + F.col("_lines")).alias(name))
     )
 
 

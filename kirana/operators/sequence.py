@@ -1,4 +1,4 @@
-"""The previous row of the same key in a given order, safe for hot keys.
+"""Neighbouring rows of the same key in a given order, safe for hot keys.
 
 ``lag`` over ``Window.partitionBy(key)`` sorts each key in one task, so a key
 holding a large share of all rows becomes one huge task.  Instead the rows are
@@ -45,3 +45,28 @@ def previous_value(
     return joined.withColumn(
         name, F.when(F.col("_is_first"), F.col("_carry")).otherwise(F.col("_lag"))
     ).drop("_piece", "_lag", "_is_first", "_carry")
+
+
+def latest_value(df: DataFrame, key: str, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add ``name`` = the last non-null ``value`` up to and including each row of the same ``key``.
+
+    This is an as-of join when events and the rows that look for them are put
+    into one table: ``value`` is null in the latter.  The last value of each
+    piece is carried into the pieces after it.
+    """
+    ranged = materialize(df.repartitionByRange(key, *order).withColumn("_piece", F.spark_partition_id()))
+    so_far = Window.partitionBy(key, "_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    present = F.when(F.col(value).isNotNull(), F.struct(*order))
+    ends = ranged.groupBy(key, "_piece").agg(F.max_by(F.col(value), present).alias("_end"))
+    earlier = Window.partitionBy(key).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(key, "_piece", F.last("_end", ignorenulls=True).over(earlier).alias("_carry"))
+    return (
+        ranged.withColumn(name, F.last(value, ignorenulls=True).over(so_far))
+        .join(carried, [key, "_piece"]).withColumn(name, F.coalesce(name, "_carry")).drop("_piece", "_carry")
+    )
+
+
+def next_time(df: DataFrame, key: str, time: str, name: str) -> DataFrame:
+    """Add ``name`` = the following ``time`` (a timestamp without zone) of the same ``key``, null for the last."""
+    backwards = df.withColumn("_back", F.lit("1970-01-01").cast("timestamp_ntz") - F.col(time))
+    return previous_value(backwards, key, ["_back"], time, name).drop("_back")

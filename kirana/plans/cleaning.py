@@ -225,13 +225,16 @@ def validate_sales(first_rows: DataFrame, customer_ids: DataFrame, product_ids:
     return v.withColumn("reason", reason).drop("_cust_ok", "_prod_ok")
 
 
-def clean_sales(feed: DataFrame, customers: DataFrame, products: DataFrame) -> SalesCleaning:
+def clean_sales(
+    feed: DataFrame, customers: DataFrame, products: DataFrame, keys: Sequence[str] = ("transaction_id",)
+) -> SalesCleaning:
     """Clean sales lines against cleaned customers and products.
 
     ``customers`` and ``products`` are the cleaned masters (their
-    ``customer_id`` / ``product_id`` columns are compared exactly).
+    ``customer_id`` / ``product_id`` columns are compared exactly).  The first
+    line per ``keys`` is kept.
     """
-    return clean_sales_from_positions(sales_positions(feed), customers, products)
+    return clean_sales_from_positions(sales_positions(feed), customers, products, standardize_sales(feed), keys)
 
 
 def sales_positions(feed: DataFrame) -> DataFrame:
@@ -244,14 +247,18 @@ def sales_positions(feed: DataFrame) -> DataFrame:
     return std.groupBy(*SALES_COLUMNS, *ORDER).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def clean_sales_from_positions(positions: DataFrame, customers: DataFrame, products: DataFrame) -> SalesCleaning:
+def clean_sales_from_positions(
+    positions: DataFrame, customers: DataFrame, products: DataFrame, lines: DataFrame | None = None,
+    keys: Sequence[str] = ("transaction_id",),
+) -> SalesCleaning:
     """:func:`clean_sales` from standardized positions with their copy counts.
 
     Useful when the positions are persisted once and shared by the kept rows,
-    the rejects and the counters.
+    the rejects and the counters.  Otherwise the first lines are taken from the
+    standardized ``lines``, in one aggregation.  Exact copies fall away with
+    it, since they repeat all ``keys``.
     """
-    exact = drop_exact_duplicates(positions, SALES_COLUMNS, ORDER).drop("copies")
-    first = first_per_key(exact, ["transaction_id"], list(ORDER))
+    first = first_per_key(positions.drop("copies") if lines is None else lines, list(keys), list(ORDER))
     first_rows = validate_sales(first, known_ids(customers, "customer_id"), known_ids(products, "product_id"))
     cleaned = first_rows.where(F.col("reason").isNull()).select(
         "transaction_id",
@@ -279,6 +286,46 @@ def clean_sales_from_positions(positions: DataFrame, customers: DataFrame, produ
     return SalesCleaning(positions, first_rows, cleaned, rejects)
 
 
+def recover_sales(customers: CustomerCleaning, products: ProductCleaning, sales: SalesCleaning) -> DataFrame:
+    """Sales rejected for an unknown code whose customer and product can still be found.
+
+    A code that the masters list keeps its usual meaning.  Any other code may
+    be padded in the master or belong to a removed duplicate: a customer code
+    then leads to the email of its first feed row, a product code to the name
+    and category of its last, and so to the row that was kept for them.
+    """
+    good = sales.first_rows.where(
+        F.col("reason").isin("unknown_customer", "unknown_product")
+        & F.col("sale_date").isNotNull() & F.col("quantity").isNotNull() & subtotal().isNotNull()
+    )
+    position = F.struct(*ORDER)
+
+    def codes(rows: DataFrame, code: str, value: Column, pick, rank: int) -> DataFrame:
+        found = rows.where(~is_blank(code)).select(F.col(code).alias("code"), value.alias("value"), *ORDER)
+        return found.groupBy("code").agg(pick("value", position).alias("value")).withColumn("rank", F.lit(rank))
+
+    def resolved(listed: DataFrame, other: DataFrame, column: str, name: str) -> DataFrame:
+        both = listed.unionByName(other).groupBy("code").agg(F.min_by("value", "rank").alias(name))
+        return materialize(both.withColumnRenamed("code", column))
+
+    email = F.col("email")
+    by_customer = resolved(
+        codes(customers.cleaned, "customer_id", email, F.min_by, 0),
+        codes(customers.filled.withColumn("customer_id", trim_ws("customer_id")), "customer_id", email, F.min_by, 1),
+        "customer_id", "email",
+    )
+    name = F.struct("product_name", "category")
+    by_product = resolved(
+        codes(products.cleaned, "product_id", name, F.max_by, 0),
+        codes(products.parsed.withColumn("product_id", trim_ws("product_id")), "product_id", name, F.max_by, 1),
+        "product_id", "_product",
+    )
+    return good.join(by_customer, "customer_id").join(by_product, "product_id").select(
+        "transaction_id", "email", "_product.product_name", "_product.category", "quantity", "unit_price",
+        F.col("sale_date").alias("transaction_date"), subtotal().alias("subtotal"),
+    )
+
+
 # ------------------------------------------------------------------- orders
 def split_orders(cleaned_sales: DataFrame, one_line_per_transaction: bool = True) -> tuple[DataFrame, DataFrame]:
     """Orders (one per transaction, customer, date and status) and items.

@@ -52,7 +52,9 @@ def products_cte(src: str = "product_feed", p: str = "p") -> str:
   SELECT * FROM {p}_imputed QUALIFY row_number() OVER (PARTITION BY product_name, category ORDER BY pos) = 1)
 """
 
-SALES_CTE = f"""
+def sales_cte(keys: str = "transaction_id") -> str:
+    """Cleaned sales with the first line per ``keys``."""
+    return f"""
 s_std AS (
   SELECT {trim('transaction_id')} AS transaction_id, {trim('customer_id')} AS customer_id,
          {trim('product_id')} AS product_id, {dec('quantity')} AS quantity, {dec('unit_price')} AS unit_price,
@@ -67,7 +69,7 @@ s_exact AS (
          min({{'f': file_name, 'l': line_no}}) AS pos
   FROM s_pos GROUP BY ALL),
 s_first AS (
-  SELECT * FROM s_exact QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY pos) = 1),
+  SELECT * FROM s_exact QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY pos) = 1),
 s_checked AS (
   SELECT f.*, {date('f.transaction_date')} AS sale_date,
          CASE WHEN f.transaction_id IS NULL THEN 'missing_transaction_id'
@@ -87,6 +89,9 @@ clean_sales AS (
   FROM s_checked WHERE reason IS NULL)
 """
 
+
+SALES_CTE = sales_cte()
+
 CLEAN_CUSTOMERS = f"""
 WITH {customers_cte()}
 SELECT customer_id, first_name, last_name, email, phone, city, registration_date FROM c_clean
@@ -146,3 +151,52 @@ FROM (SELECT email,
              arg_max({{'phone': phone, 'city': city, 'registration_date': registration_date}}, last_pos) AS l
       FROM c_filled GROUP BY email)
 """
+
+RECOVERED_SALES = f"""
+WITH {customers_cte()}, {products_cte()}, {SALES_CTE},
+c_rows AS (
+  SELECT customer_id AS code, email, pos, 0 AS rank FROM c_clean
+  UNION ALL SELECT {trim('customer_id')}, email, pos, 1 FROM c_filled),
+c_map AS (
+  SELECT code, email FROM c_rows WHERE NOT {blank('code')}
+  QUALIFY row_number() OVER (PARTITION BY code ORDER BY rank, pos) = 1),
+p_rows AS (
+  SELECT product_id AS code, product_name, category, pos, 0 AS rank FROM p_clean
+  UNION ALL SELECT {trim('product_id')}, product_name, category, pos, 1 FROM p_imputed),
+p_map AS (
+  SELECT code, product_name, category FROM p_rows WHERE NOT {blank('code')}
+  QUALIFY row_number() OVER (PARTITION BY code ORDER BY rank, pos DESC) = 1)
+SELECT s.transaction_id, c.email, p.product_name, p.category, s.quantity, s.unit_price, s.sale_date AS transaction_date,
+       CAST(round_even(s.quantity * s.unit_price, 2) AS DECIMAL(18,2)) AS subtotal
+FROM s_checked s JOIN c_map c ON c.code = s.customer_id JOIN p_map p ON p.code = s.product_id
+WHERE s.reason IN ('unknown_customer', 'unknown_product')
+  AND s.sale_date IS NOT NULL AND s.quantity IS NOT NULL AND s.unit_price IS NOT NULL
+"""
+
+MULTI_LINE_ORDERS = f"""
+WITH {customers_cte()}, {products_cte()}, {sales_cte("transaction_id, product_id")}
+SELECT transaction_id, customer_id, transaction_date AS order_date, status, count(*) AS items,
+       CAST(sum(subtotal) AS DECIMAL(18,2)) AS total_amount
+FROM clean_sales GROUP BY transaction_id, customer_id, transaction_date, status
+"""
+
+PRICE_REALIZATION = f"""
+WITH {customers_cte()}, {products_cte()}, {SALES_CTE},
+list_prices AS (
+  SELECT {trim('product_id')} AS product_id, {dec('price')} AS price, file_name, line_no, {landing('file_name')} AS day
+  FROM product_feed WHERE NOT {blank('product_id')} AND {dec('price')} IS NOT NULL),
+in_force AS (
+  SELECT s.transaction_id, arg_max(l.price, {{'f': l.file_name, 'l': l.line_no}}) FILTER (WHERE l.day <= s.transaction_date) AS price,
+         arg_min(l.price, {{'f': l.file_name, 'l': l.line_no}}) AS first_price
+  FROM clean_sales s JOIN list_prices l USING (product_id) GROUP BY s.transaction_id),
+category AS (SELECT product_id, arg_max(category, pos) AS category FROM p_clean GROUP BY product_id),
+priced AS (
+  SELECT date_trunc('month', s.transaction_date) AS month, c.category, s.subtotal, s.quantity, coalesce(i.price, i.first_price) AS price
+  FROM clean_sales s LEFT JOIN in_force i USING (transaction_id) LEFT JOIN category c ON c.product_id = s.product_id),
+sums AS (
+  SELECT CAST(month AS DATE) AS month, category, count(price) AS lines, count(*) - count(price) AS unpriced_lines,
+         CAST(coalesce(sum(subtotal) FILTER (WHERE price IS NOT NULL), 0) AS DECIMAL(28,2)) AS paid,
+         CAST(round_even(coalesce(sum(quantity * price), 0), 2) AS DECIMAL(28,2)) AS list_value
+  FROM priced GROUP BY ALL)
+SELECT *, CASE WHEN list_value <> 0 THEN 1 - CAST(paid AS DOUBLE) / CAST(list_value AS DOUBLE) END AS discount_rate FROM sums
+"""

@@ -188,6 +188,42 @@ def load_orders_items(
     return new_orders, new_items
 
 
+def load_multi_line_orders(
+    customers: CustomerCleaning, products: ProductCleaning, sales: SalesCleaning,
+    stored_customers: DataFrame, stored_products: DataFrame, store: TableStore,
+) -> DataFrame:
+    """Write orders that hold several products to ``store``; returns one row per order.
+
+    ``sales`` keeps one line per transaction and product.  Lines of a
+    transaction that differ in customer, date or status form separate orders.
+    The stored tables have the same columns as those of :func:`load_orders_items`;
+    the result has the source codes, the number of items and the total.
+    """
+    names = "transaction_id", "customer_id", "order_date", "status"
+    lines = sales.cleaned.withColumnRenamed("transaction_date", "order_date")
+    orders = lines.groupBy(*names).agg(
+        F.count(F.lit(1)).alias("items"), F.sum("subtotal").cast("decimal(18,2)").alias("total_amount")
+    )
+    customer_keys = materialize(customer_crosswalk(customers, stored_customers)).withColumnRenamed("customer_code", "customer_id")
+    numbered = materialize(assign_dense_keys(orders.join(customer_keys, "customer_id"), list(names), "order_id"))
+    product_keys = materialize(product_crosswalk(products, stored_products)).withColumnRenamed("product_code", "product_id")
+    owner = numbered.select("order_id", "transaction_id", "customer_id", "order_date", F.col("status").alias("_status"))
+    placed = (
+        lines.join(owner, ["transaction_id", "customer_id", "order_date"]).where(F.col("status").eqNullSafe(F.col("_status")))
+        .join(product_keys, "product_id")
+    )
+    items = assign_dense_keys(placed, [*ORDER, "product_id"], "order_item_id").select(
+        "order_item_id", "order_id", F.col("product_key").alias("product_id"),
+        truncate_to_long("quantity").alias("quantity"), "unit_price", "subtotal",
+    )
+    stored = numbered.select(
+        "order_id", F.col("customer_key").alias("customer_id"), "order_date", "total_amount",
+        F.coalesce("status", F.lit("Pending")).alias("status"), "transaction_id",
+    )
+    store.write_all(replace={"orders": stored, "order_items": items})
+    return numbered.select(*names, "items", "total_amount")
+
+
 # --------------------------------------------------------------- whole run
 @dataclass
 class EtlRun:

@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kirana.functions.columns import full_name_strict, month_name, price_band, year_range
+from kirana.functions.columns import full_name_strict, landing_date, month_name, price_band, year_range
 from kirana.operators.fill import running_total
+from kirana.operators.sequence import latest_value
 
 
 # ------------------------------------------------------- operational layer
@@ -332,3 +333,44 @@ def approx_amount_quantiles(fact: DataFrame, dim_product: DataFrame, accuracy: i
             F.col("_q")[2].cast("decimal(12,2)").alias("p99"),
         )
     )
+
+
+def price_realization(sales: DataFrame, products: DataFrame, price_changes: DataFrame) -> DataFrame:
+    """What customers paid against the list prices in force, per month and category.
+
+    ``sales`` and ``products`` are the cleaned feeds with their positions.  A
+    sale's list price is the last one that landed by its date, or the first
+    one if all landed later.  Sales are summed per product and day first; each
+    sum then takes the price carried forward to its day, so no sale meets all
+    prices of its product.
+    """
+    position = F.struct("file_name", "line_no")
+    prices = (
+        price_changes.groupBy("product_id", landing_date("file_name").alias("day")).agg(F.max_by("price", position).alias("price"))
+        .withColumn("is_sale", F.lit(0))
+    )
+    sold = (
+        sales.groupBy("product_id", F.col("transaction_date").alias("day"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("subtotal").alias("paid"), F.sum("quantity").cast("decimal(19,4)").alias("quantity"))
+        .withColumn("is_sale", F.lit(1))
+    )
+    events = sold.unionByName(prices, allowMissingColumns=True)
+    dated = latest_value(events, "product_id", ["day", "is_sale"], "price", "in_force").where("is_sale = 1")
+    details = (
+        products.groupBy("product_id").agg(F.max_by("category", position).alias("category"))
+        .join(price_changes.groupBy("product_id").agg(F.min_by("price", position).alias("first_price")), "product_id", "left")
+    )
+    priced = dated.join(details, "product_id", "left").withColumn("list_price", F.coalesce("in_force", "first_price"))
+    known = F.col("list_price").isNotNull()
+
+    def total(value, type_name: str):
+        return F.coalesce(F.sum(F.when(known, value)), F.lit(0)).cast(type_name)
+
+    months = priced.groupBy(F.trunc("day", "month").alias("month"), "category").agg(
+        total(F.col("lines"), "bigint").alias("lines"),
+        F.coalesce(F.sum(F.when(~known, F.col("lines"))), F.lit(0)).alias("unpriced_lines"),
+        total(F.col("paid"), "decimal(28,2)").alias("paid"),
+        F.bround(total(F.col("quantity") * F.col("list_price"), "decimal(38,8)"), 2).cast("decimal(28,2)").alias("list_value"),
+    )
+    paid, value = F.col("paid").cast("double"), F.col("list_value").cast("double")
+    return months.withColumn("discount_rate", F.when(F.col("list_value") != 0, 1 - paid / value))

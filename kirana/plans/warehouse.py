@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.functions.columns import full_name_nullsafe, month_name
@@ -24,6 +24,8 @@ from kirana.operators.audit import TableRules, check_constraints, union_all
 from kirana.operators.dedupe import latest_per_key
 from kirana.operators.fill import fill_defaults, require
 from kirana.operators.keys import assign_dense_keys, next_key
+from kirana.operators.sequence import next_time, previous_value
+from kirana.sources.schemas import STAR, as_declared
 from kirana.sources.store import TableStore
 
 DIM_CUSTOMER = ("customer_sk", "customer_id", "full_name", "email", "phone", "city")
@@ -170,18 +172,14 @@ def build_fact_sales(sales_clean: DataFrame, current: DataFrame | None = None) -
 def audit_star(tables: dict[str, DataFrame]) -> list[tuple[str, str, int]]:
     """(table, column, violations) for null or repeated surrogate and business keys.
 
-    One aggregation per table; repeats are rows beyond the first of a value.
+    Repeats are rows beyond the first of a value, found with one grouped count per key.
     """
     out = []
     for name, df in tables.items():
-        cols = STAR_KEYS[name]
-        aggs = []
-        for col in cols:
-            aggs += [F.count_if(F.col(col).isNull()).alias(f"n_{col}"), F.count(col).alias(f"c_{col}"),
-                     F.count_distinct(col).alias(f"d_{col}")]
-        r = df.agg(*aggs).first()
-        for col in cols:
-            out.append((name, col, int(r[f"n_{col}"]) + int(r[f"c_{col}"]) - int(r[f"d_{col}"])))
+        for col in STAR_KEYS[name]:
+            extra = F.when(F.col(col).isNull(), F.col("n")).otherwise(F.col("n") - 1)
+            broken = df.groupBy(col).agg(F.count(F.lit(1)).alias("n")).agg(F.sum(extra)).first()[0]
+            out.append((name, col, int(broken or 0)))
     return out
 
 
@@ -221,7 +219,7 @@ def load_star(store: TableStore, staging: Staging, reset: bool = False) -> dict[
         bad = [a for a in audit_star(new) if a[2] > 0]
         if bad:
             raise StarIntegrityError(f"id columns break their rules, nothing published: {bad}")
-        store.write_all(replace=new)
+        store.write_all(replace={t: as_declared(df, STAR[t]) for t, df in new.items()})
     finally:
         for df in new.values():
             df.unpersist()
@@ -236,6 +234,85 @@ def warehouse_refresh(store: TableStore, staging: Staging) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def declared_star_tables(store: TableStore, staging: Staging) -> DataFrame:
+    """Recreate the star from its declarations, load it and list how far each column is filled.
+
+    ``too_long`` counts stored values over the declared length; they are kept whole.
+    """
+    store.reset(STAR_TABLES)
+    store.ensure(STAR)
+    tables = load_star(store, staging, reset=True)
+    rows = []
+    for table, schema in STAR.items():
+        limits = {f.name: f.metadata.get("max_length") for f in schema}
+        counts = tables[table].agg(
+            *[F.count(c).alias(f"n_{c}") for c in limits],
+            *[F.count_if(F.length(c) > n).alias(f"l_{c}") for c, n in limits.items() if n],
+        ).first()
+        for position, f in enumerate(schema, 1):
+            limit = limits[f.name]
+            rows.append((
+                table, position, f.name, f.dataType.simpleString(), not f.nullable, limit, counts[f"n_{f.name}"],
+                counts[f"l_{f.name}"] if limit else None,
+            ))
+    return store.spark.createDataFrame(
+        rows, "table_name string, position int, column_name string, data_type string, required boolean, "
+        "max_length int, filled bigint, too_long bigint",
+    )
+
+
+# ---------------------------------------------------------------- history
+def customer_history(customers_clean: DataFrame) -> DataFrame:
+    """Every version of each customer's attributes with its period of validity.
+
+    Consecutive equal versions form one period; the last one has no end.  Of
+    several rows with one timestamp the greatest counts.  Customers with very
+    many versions are split over tasks.
+    """
+    attributes = "full_name", "email", "phone", "city"
+    versions = (
+        customers_clean.where(F.col("customer_id").isNotNull())
+        .select("customer_id", "extracted_at", F.struct(full_name_nullsafe("first_name", "last_name").alias("full_name"), *attributes[1:]).alias("now"))
+        .groupBy("customer_id", "extracted_at").agg(F.max("now").alias("now"))
+    )
+    changes = previous_value(versions, "customer_id", ["extracted_at"], "now", "before").where(~F.col("now").eqNullSafe(F.col("before")))
+    return next_time(changes, "customer_id", "extracted_at", "valid_to").select(
+        "customer_id", F.col("extracted_at").alias("valid_from"), "valid_to", *(f"now.{a}" for a in attributes)
+    )
+
+
+def revenue_restatements(sales_clean: DataFrame, delay_days: int = 7) -> DataFrame:
+    """Each month's revenue as first reported and as known now, with the sales that made the difference.
+
+    A month is reported ``delay_days`` after its end.  A version of a sale is
+    the one reported for its own month if it was extracted before that close
+    and the next version was not; it is the latest if there is no next one.  So
+    one pass over the versions gives both states of every month.
+    """
+    versions = (
+        require(sales_clean, ["sale_id"])
+        .groupBy("sale_id", "extracted_at").agg(F.max(F.struct("sale_ts", "customer_id", "product_id", "amount")).alias("v"))
+        .select("sale_id", "extracted_at", "v.*")
+    )
+    month = F.trunc(F.to_date("sale_ts"), "month")
+    close = F.date_add(F.add_months(month, 1), delay_days).cast("timestamp_ntz")
+    known = next_time(versions, "sale_id", "extracted_at", "next").dropna(subset=["sale_ts", "customer_id", "product_id"])
+    amount = F.coalesce(F.col("amount").cast("decimal(12,2)"), F.lit(0).cast("decimal(12,2)"))
+    reported = (F.col("extracted_at") < close) & (F.col("next").isNull() | (F.col("next") >= close))
+    states = known.groupBy("sale_id", month.alias("month")).agg(
+        F.max(F.when(reported, amount)).alias("then"), F.max(F.when(F.col("next").isNull(), amount)).alias("now")
+    ).where("then is not null or now is not null")
+
+    def revenue(state: str) -> Column:
+        return F.coalesce(F.sum(state), F.lit(0)).cast("decimal(22,2)")
+
+    return states.groupBy("month").agg(
+        revenue("then").alias("reported_revenue"), revenue("now").alias("latest_revenue"),
+        F.count_if(F.col("then").isNull()).alias("added_sales"), F.count_if(F.col("now").isNull()).alias("removed_sales"),
+        F.count_if(F.col("then") != F.col("now")).alias("changed_sales"),
+    )
+
+
 def staging_from_cleaned(
     customers: DataFrame, products: DataFrame, sales: DataFrame, extracted_at: str | None = None
 ) -> Staging:
@@ -253,7 +330,7 @@ def staging_from_cleaned(
         "product_id",
         F.col("product_name").alias("name"),
         "category",
-        F.col("price").cast("decimal(12,2)").alias("price"),
+        F.col("price").try_cast("decimal(12,2)").alias("price"),
         F.lit(None).cast("string").alias("currency"),
         F.lit(None).cast("boolean").alias("active"),
         stamp.alias("extracted_at"),

@@ -198,3 +198,37 @@ FROM (SELECT sale_id, arg_max({{'customer_id': customer_id, 'product_id': produc
       FROM sales_clean WHERE sale_id IS NOT NULL GROUP BY sale_id)
 WHERE r.customer_id IS NULL OR r.product_id IS NULL OR r.sale_ts IS NULL
 """
+
+CUSTOMER_HISTORY = """
+WITH v AS (
+  SELECT customer_id, extracted_at,
+         max({'full_name': trim(coalesce(first_name, '') || ' ' || coalesce(last_name, '')), 'email': email, 'phone': phone, 'city': city}) AS now
+  FROM customers_clean WHERE customer_id IS NOT NULL GROUP BY ALL),
+c AS (SELECT *, lag(now) OVER (PARTITION BY customer_id ORDER BY extracted_at) AS before FROM v),
+k AS (SELECT * FROM c WHERE before IS NULL OR now IS DISTINCT FROM before)
+SELECT customer_id, extracted_at AS valid_from, lead(extracted_at) OVER (PARTITION BY customer_id ORDER BY extracted_at) AS valid_to,
+       now.full_name, now.email, now.phone, now.city
+FROM k
+"""
+
+REVENUE_RESTATEMENTS = """
+WITH months AS (SELECT DISTINCT date_trunc('month', sale_ts) AS month FROM sales_clean WHERE sale_ts IS NOT NULL),
+latest AS (
+  SELECT sale_id, arg_max({'c': customer_id, 'p': product_id, 't': sale_ts, 'a': amount}, extracted_at) AS r
+  FROM sales_clean WHERE sale_id IS NOT NULL GROUP BY sale_id),
+known_then AS (
+  SELECT m.month, s.sale_id, arg_max({'c': s.customer_id, 'p': s.product_id, 't': s.sale_ts, 'a': s.amount}, s.extracted_at) AS r
+  FROM months m JOIN sales_clean s ON s.extracted_at < m.month + INTERVAL 1 MONTH + INTERVAL 7 DAY
+  WHERE s.sale_id IS NOT NULL GROUP BY ALL),
+reported AS (
+  SELECT month, sale_id, coalesce(r.a, 0) AS amount FROM known_then
+  WHERE r.c IS NOT NULL AND r.p IS NOT NULL AND date_trunc('month', r.t) = month),
+current AS (
+  SELECT date_trunc('month', r.t) AS month, sale_id, coalesce(r.a, 0) AS amount FROM latest
+  WHERE r.c IS NOT NULL AND r.p IS NOT NULL AND r.t IS NOT NULL)
+SELECT CAST(month AS DATE) AS month, CAST(coalesce(sum(r.amount), 0) AS DECIMAL(22,2)) AS reported_revenue,
+       CAST(coalesce(sum(c.amount), 0) AS DECIMAL(22,2)) AS latest_revenue,
+       count_if(r.sale_id IS NULL) AS added_sales, count_if(c.sale_id IS NULL) AS removed_sales,
+       count_if(r.amount <> c.amount) AS changed_sales
+FROM reported r FULL JOIN current c USING (month, sale_id) GROUP BY month
+"""

@@ -1,14 +1,25 @@
 """Declared schemas of the stored tables.
 
-Parquet does not enforce NOT NULL or keys, so nullability here documents the
-rules that the audits check; the column order is the stored order.
+Parquet does not enforce NOT NULL, lengths or keys, so nullability and the
+``max_length`` of text columns state rules that are checked by counting; the
+column order is the stored order.  Loads write their tables as declared here.
 """
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _s(*fields: tuple[str, T.DataType, bool]) -> T.StructType:
-    return T.StructType([T.StructField(n, t, nullable) for n, t, nullable in fields])
+def _s(*fields: tuple) -> T.StructType:
+    """Columns as (name, type, nullable[, greatest number of characters])."""
+    return T.StructType([
+        T.StructField(n, t, nullable, {"max_length": length[0]} if length else {}) for n, t, nullable, *length in fields
+    ])
+
+
+def as_declared(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """``df`` with exactly the declared columns, in their types and order."""
+    return df.select(*(F.col(f.name).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in schema))
 
 
 STR, LONG, INT, DATE, BOOL = T.StringType(), T.LongType(), T.IntegerType(), T.DateType(), T.BooleanType()
@@ -27,14 +38,14 @@ OPERATIONAL = {
 }
 
 STAR = {
-    "dim_customer": _s(("customer_sk", LONG, False), ("customer_id", STR, False), ("full_name", STR, True),
-                       ("email", STR, True), ("phone", STR, True), ("city", STR, True)),
-    "dim_product": _s(("product_sk", LONG, False), ("product_id", STR, False), ("name", STR, True),
-                      ("category", STR, True), ("price", STAR_MONEY, True), ("currency", STR, True),
+    "dim_customer": _s(("customer_sk", LONG, False), ("customer_id", STR, False, 50), ("full_name", STR, True, 200),
+                       ("email", STR, True, 200), ("phone", STR, True, 50), ("city", STR, True, 100)),
+    "dim_product": _s(("product_sk", LONG, False), ("product_id", STR, False, 50), ("name", STR, True, 200),
+                      ("category", STR, True, 100), ("price", STAR_MONEY, True), ("currency", STR, True, 10),
                       ("active", BOOL, True)),
     "dim_date": _s(("date_sk", LONG, False), ("date_id", DATE, False), ("day", INT, True), ("month", INT, True),
-                   ("year", INT, True), ("quarter", INT, True), ("month_name", STR, True)),
-    "fact_sales": _s(("sales_sk", LONG, False), ("sale_id", STR, False), ("customer_id", STR, False),
-                     ("product_id", STR, False), ("date_id", DATE, False), ("quantity", STAR_MONEY, True),
+                   ("year", INT, True), ("quarter", INT, True), ("month_name", STR, True, 20)),
+    "fact_sales": _s(("sales_sk", LONG, False), ("sale_id", STR, False, 50), ("customer_id", STR, False, 50),
+                     ("product_id", STR, False, 50), ("date_id", DATE, False), ("quantity", STAR_MONEY, True),
                      ("amount", STAR_MONEY, True)),
 }

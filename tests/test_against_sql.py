@@ -13,6 +13,11 @@ CASES = {
     "clean_sales": cleaning_sql.CLEAN_SALES,
     "sales_rejects": cleaning_sql.SALES_REJECTS,
     "split_orders": cleaning_sql.SPLIT_ORDERS,
+    "recovered_sales": cleaning_sql.RECOVERED_SALES,
+    "load_multi_line_orders": cleaning_sql.MULTI_LINE_ORDERS,
+    "price_realization": cleaning_sql.PRICE_REALIZATION,
+    "customer_history": warehouse_sql.CUSTOMER_HISTORY,
+    "revenue_restatements": warehouse_sql.REVENUE_RESTATEMENTS,
     "run_etl": etl_sql.RUN_ETL,
     "etl_rerun_idempotent": etl_sql.ETL_RERUN_IDEMPOTENT,
     "load_orders_items": etl_sql.LOAD_ORDERS_ITEMS,
@@ -66,7 +71,7 @@ CASES = {
 TIE_SENSITIVE = {
     "warehouse_refresh", "sales_kpis", "category_revenue", "ytd_revenue", "price_band_revenue", "daily_revenue",
     "rolling_revenue_7d", "quarterly_category_revenue", "top_products_per_category", "rfm_measures",
-    "cohort_retention", "co_purchased_pairs", "top_customers", "orphan_facts", "quarantined_sales",
+    "cohort_retention", "co_purchased_pairs", "top_customers", "orphan_facts", "quarantined_sales", "revenue_restatements",
 }
 
 _CON = {}
