@@ -21,6 +21,7 @@ published together, so a failed or stopped run leaves the previous state.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +45,16 @@ from kirana.plans.cleaning import (
     subtotal,
 )
 from kirana.session import materialize
-from kirana.sources.feeds import CUSTOMER_COLUMNS, ORDER, PRODUCT_COLUMNS, SALES_COLUMNS, read_csv_feed, read_feed
+from kirana.sources.feeds import (
+    CUSTOMER_COLUMNS,
+    MISSING_VALUES,
+    ORDER,
+    PRODUCT_COLUMNS,
+    SALES_COLUMNS,
+    csv_records,
+    open_csv,
+    read_feed,
+)
 from kirana.sources.schemas import OPERATIONAL
 from kirana.sources.store import TableStore
 
@@ -71,13 +81,31 @@ def read_feeds(spark: SparkSession, customer_path: str, product_path: str, sales
     )
 
 
-def read_csv_feeds(spark: SparkSession, customer_dir: str, product_dir: str, sales_dir: str) -> Feeds:
-    """Read three folders of raw CSV landing files (every column as text)."""
-    return Feeds(
-        read_csv_feed(spark, customer_dir, CUSTOMER_COLUMNS),
-        read_csv_feed(spark, product_dir, PRODUCT_COLUMNS),
-        read_csv_feed(spark, sales_dir, SALES_COLUMNS),
+def read_csv_feeds(
+    spark: SparkSession, customer_dir: str, product_dir: str, sales_dir: str, na_values: Sequence[str] = MISSING_VALUES
+) -> Feeds:
+    """Read three folders of raw CSV landing files, every column as text.
+
+    All folders are opened first, so a missing feed fails before any work.
+    """
+    lines = [open_csv(spark, path) for path in (customer_dir, product_dir, sales_dir)]
+    return Feeds(*(
+        csv_records(text, columns, na_values)
+        for text, columns in zip(lines, (CUSTOMER_COLUMNS, PRODUCT_COLUMNS, SALES_COLUMNS), strict=True)
+    ))
+
+
+def feed_records(feeds: Feeds) -> DataFrame:
+    """Every record of the feeds as (feed, file_name, record_no, fields); 1 follows the header."""
+    tables = (
+        ("customer_feed", feeds.customers, CUSTOMER_COLUMNS), ("product_feed", feeds.products, PRODUCT_COLUMNS),
+        ("sales_feed", feeds.sales, SALES_COLUMNS),
     )
+    records = [
+        df.select(F.lit(name).alias("feed"), "file_name", (F.col("line_no") - 1).alias("record_no"), F.array(*columns).alias("fields"))
+        for name, df, columns in tables
+    ]
+    return records[0].unionByName(records[1]).unionByName(records[2])
 
 
 def batch_split(feed: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:

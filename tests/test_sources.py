@@ -4,6 +4,8 @@ import datetime as dt
 from decimal import Decimal
 import json
 
+import pytest
+
 from kirana.plans.catalog import import_catalog, read_landed_catalog
 from kirana.sources.feeds import PRODUCT_COLUMNS, read_csv_feed
 
@@ -106,3 +108,35 @@ def test_end_to_end_load_from_csv_folders(spark, tmp_path):
     emails = sorted(r.email for r in store.read("customers").collect())
     assert emails == ["asha@x.example", "unknown+C002@store.example"]
     assert [r.reason for r in store.read("sales_rejects").collect()] == ["unknown_customer"]
+
+
+def test_one_quoted_file_is_read_by_many_tasks(spark, tmp_path):
+    """Made-up cells with line breaks, quotes, blank lines and tokens, cut into chunks anywhere."""
+    import csv
+    import random
+
+    rng = random.Random(3)
+    pieces = ["a", '"', ",", "\n", "\n\n", "\r\n", " ", "\u00a0", "N/A", "\u0915", "x" * 40]
+    rows = [["".join(rng.choices(pieces, k=rng.randint(0, 9))) for _ in PRODUCT_COLUMNS] for _ in range(700)]
+    for ending in ("\n", "\r\n"):
+        folder = tmp_path / str(len(ending))
+        folder.mkdir()
+        with open(folder / "products_20240101_000.csv", "w", newline="", encoding="utf-8") as file:
+            csv.writer(file, lineterminator=ending).writerows([PRODUCT_COLUMNS, *rows])
+            file.write(ending)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+        spark.conf.set("spark.sql.files.openCostInBytes", "0")
+        try:
+            read = read_csv_feed(spark, str(folder), PRODUCT_COLUMNS)
+            assert spark.read.text(str(folder)).rdd.getNumPartitions() > 20
+            got = sorted((r.line_no, *r[: len(PRODUCT_COLUMNS)]) for r in read.collect())
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+            spark.conf.unset("spark.sql.files.openCostInBytes")
+        assert got == [(i + 2, *(c if c not in ("", "N/A") else None for c in row)) for i, row in enumerate(rows)]
+
+
+def test_csv_with_other_columns_is_refused(spark, tmp_path):
+    (tmp_path / "products_20240101_000.csv").write_text("product_id,category\nP1,Toys\n")
+    with pytest.raises(ValueError, match="header"):
+        read_csv_feed(spark, str(tmp_path), PRODUCT_COLUMNS)
