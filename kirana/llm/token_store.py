@@ -32,7 +32,7 @@ END_ID = 2
 #: Tokens per block; a longer document is a block of its own.
 BLOCK_TOKENS = 2_000_000
 #: Text chunks whose tokens a Python worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 
 _LENGTHS = np.array([[(c >> (2 * k)) % 4 + 1 for k in range(4)] for c in range(256)], np.uint8)
 
@@ -43,11 +43,12 @@ _BLOCK = (
 
 def pack(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """(ranks, control, data) of the ids; ties in frequency go to the smaller id."""
-    distinct, where, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), np.uint32)
-    rank[order] = np.arange(len(order), dtype=np.uint32)
-    values = rank[where]
+    counts = np.bincount(ids)
+    distinct = np.flatnonzero(counts)
+    order = np.argsort(-counts[distinct], kind="stable")
+    rank = np.empty(len(counts), np.uint32)
+    rank[distinct[order]] = np.arange(len(order), dtype=np.uint32)
+    values = rank[ids]
     extra = (values > 0xFF).astype(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF)
     quads = np.zeros(-(-len(extra) // 4) * 4, np.uint8)
     quads[: len(extra)] = extra
@@ -75,7 +76,8 @@ class _Encoder:
 
     Texts are cut at single spaces between other characters.  The tokenizer's
     own pre-tokenizer always splits there, so the chunks give the same ids as
-    the whole text.
+    the whole text.  For the same reason new chunks are joined and encoded
+    together; the numbers of bytes of the tokens tell where each chunk ends.
     """
 
     def __init__(self, definition: str) -> None:
@@ -84,21 +86,49 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        # A byte-level vocabulary writes every byte as one character.
+        self.size = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.size[list(vocabulary.values())] = [len(token) for token in vocabulary]
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(f.ids, "<u4") for f in found]
+
+    def _learn(self, chunks: list[str]) -> None:
+        """Remember the ids of chunks that each begin with a single space and end with another character."""
+        ids = self._ids(["".join(chunks)])[0]
+        ends = np.cumsum(self.size[ids])
+        border = np.cumsum([len(c.encode()) for c in chunks])
+        last = np.searchsorted(ends, border)
+        if not len(ids) or ends[-1] != border[-1] or (ends[last] != border).any():
+            raise ValueError("the tokenizer must be byte-level and split words at spaces")
+        data, stop = ids.tobytes(), (4 * (last + 1)).tolist()
+        self.known.update(zip(chunks, map(data.__getitem__, map(slice, [0, *stop[:-1]], stop)), strict=True))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         cut = [_chunks(t) for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list(set().union(*cut).difference(self.known))
-        for i in range(0, len(new), 4096):
-            part = new[i : i + 4096]
-            for chunk, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.known[chunk] = np.array(found.ids, "<u4").tobytes()
+        new = set().union(*cut).difference(self.known)
+        joined = [c for c in new if c[0] == " " and not c[1:2].isspace() and not c[-1].isspace()]
+        for i in range(0, len(joined), 4096):
+            self._learn(joined[i : i + 4096])
+        other = list(new.difference(joined))
+        for i in range(0, len(other), 4096):
+            part = other[i : i + 4096]
+            self.known.update(zip(part, (ids.tobytes() for ids in self._ids(part)), strict=True))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), "<u4") for chunks in cut]
 
 
+#: White space that can stand next to a space, apart from line breaks.
+_RARE = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
+
+
 def _chunks(text: str) -> list[str]:
     parts = text.split(" ")
+    if parts[0] and parts[-1] and not any(map(text.__contains__, ("  ", " \n", "\n ", *_RARE))):
+        return [parts[0], *(" " + p for p in parts[1:])]
     out = [parts[0]] if parts[0] else []
     whole = bool(parts[0]) and not parts[0][-1].isspace()
     for part in parts[1:]:
