@@ -26,6 +26,8 @@ import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from kirana.session import NOTHING_WRITTEN
+
 
 class TableStore:
     """Versioned tables under one root folder (a shared file system path)."""
@@ -46,7 +48,10 @@ class TableStore:
                 .json(f"{self.root}/_manifest")
                 .collect()
             )
-        except AnalysisException:
+        except AnalysisException as error:
+            # Only a store that nobody has published to is empty.
+            if error.getCondition() not in NOTHING_WRITTEN:
+                raise
             rows = []
         latest = max((r["version"] for r in rows), default=0)
         tables: dict[str, list[str]] = {}
