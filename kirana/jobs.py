@@ -102,8 +102,8 @@ def _sales(spark, data_dir) -> cleaning.SalesCleaning:
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales lines kept after dedupe and validation against the cleaned masters, with subtotals."""
-    return _sales(spark, data_dir).result
+    """Sales lines kept after dedupe and validation, with subtotals; the rejected ones are stored beside them."""
+    return etl.write_clean_sales(TableStore(spark, scratch_dir(spark, "clean-sales")), _sales(spark, data_dir))
 
 
 def sales_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,9 +123,8 @@ def price_realization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned sales grouped into orders with their total amount."""
-    orders, _items = cleaning.split_orders(_sales(spark, data_dir).cleaned)
-    return orders
+    """Cleaned sales split into orders with their total amount; the items are stored beside them."""
+    return etl.write_split_orders(TableStore(spark, scratch_dir(spark, "split-orders")), _sales(spark, data_dir))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,6 +142,23 @@ def load_products(current: DataFrame | None, cleaned: ProductCleaning) -> DataFr
     )
 
 
+# ------------------------------------------------------- cleaned results
+def write_clean_sales(store: TableStore, sales: SalesCleaning) -> DataFrame:
+    """Publish the kept lines and the rejected ones with their reasons together; returns the kept ones."""
+    first = sales.first_rows.persist()  # both tables are made from it
+    store.write_all(replace={"clean_sales": sales.result, "sales_rejects": sales.rejects})
+    first.unpersist()
+    return store.read("clean_sales")
+
+
+def write_split_orders(store: TableStore, sales: SalesCleaning) -> DataFrame:
+    """Publish the orders of cleaned sales with their items, by source codes; returns the orders."""
+    orders, items = split_orders(sales.cleaned.persist())
+    store.write_all(replace={"orders": orders, "order_items": items})
+    sales.cleaned.unpersist()
+    return store.read("orders")
+
+
 # ------------------------------------------------------ orders and items
 def customer_crosswalk(cleaned: CustomerCleaning, stored: DataFrame) -> DataFrame:
     """Source customer code -> stored customer key.

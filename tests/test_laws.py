@@ -29,6 +29,18 @@ def test_rejects_plus_kept_equal_feed(spark, small):
     assert kept + rejected == jobs.feeds(spark, small).sales.count()
 
 
+def test_kept_and_rejected_sales_and_order_items_are_stored(spark, small):
+    from kirana.plans import etl
+
+    sales = jobs._sales(spark, small)
+    store = TableStore(spark, scratch_dir(spark, "clean-test"))
+    kept = etl.write_clean_sales(store, sales).count()
+    assert kept + store.read("sales_rejects").where("reason is not null").count() == jobs.feeds(spark, small).sales.count()
+    orders = etl.write_split_orders(store, sales)
+    assert orders.count() == store.read("order_items").count() == kept
+    assert orders.agg(F.sum("total_amount")).first()[0] == store.read("order_items").agg(F.sum("subtotal")).first()[0]
+
+
 def test_run_etl_writes_rejects(spark, small):
     store = jobs.etl_store(spark, small)
     got = sorted(map(tuple, store.read("sales_rejects").collect()))
