@@ -193,8 +193,9 @@ def fit_network(documents: DataFrame, labels: DataFrame, vectors: np.ndarray, id
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([r.tobytes() for r in x], pa.binary())], ["i", "y", "x"])
 
     # The sample is bounded by TRAINING_ROWS.
-    rows = documents.join(F.broadcast(sample), documents[id_col] == sample["_id"]).select(
-        F.col("_id").cast("long"), "_label", F.col(text_col).cast("string")
+    texts = documents.select(F.col(id_col).alias("_own"), F.col(text_col).cast("string").alias("_text"))
+    rows = texts.join(F.broadcast(sample), F.col("_own") == F.col("_id")).select(
+        F.col("_id").cast("long"), "_label", "_text"
     ).mapInArrow(run, "i long, y double, x binary").toArrow().sort_by("i")
     x = np.frombuffer(b"".join(rows["x"].to_pylist()), np.float32).reshape(-1, 2 * DIMENSIONS)
     return train(x, rows["y"].to_numpy())

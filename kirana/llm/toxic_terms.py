@@ -191,9 +191,8 @@ def learn_terms(
         .withColumn("_k", F.row_number().over(rank)).where(F.col("_k") <= TRAINING_ROWS).drop("_k")
     )
     # The sample is bounded by twice TRAINING_ROWS.
-    given = documents.join(F.broadcast(sample), documents[id_col] == sample["_id"]).where(F.col(text_col).isNotNull()).select(
-        "_toxic", F.col(text_col).cast("string").alias("text")
-    )
+    texts = documents.select(F.col(id_col).alias("_own"), F.col(text_col).cast("string").alias("text"))
+    given = texts.join(F.broadcast(sample), F.col("_own") == F.col("_id")).where("text is not null").select("_toxic", "text")
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
