@@ -1,11 +1,16 @@
 """Toxicity from a learned lexicon that tolerates misspellings.
 
 Terms come from labelled documents: words, and word beginnings, that appear in
-toxic documents in many different contexts and hardly in others.  The lexicon
-is a trie; a Levenshtein automaton for one or two edits runs over it, and the
-pairs of trie place and edits form the states of one automaton that is built
-as words need it.  Each match is scored with the words around it: a term
-inside quotation marks counts less than the same term used directly.
+toxic documents in many different contexts and hardly in others.  Words of up
+to four letters match exactly.  The lexicon is a trie; a Levenshtein automaton
+for one or two edits runs over it, and the pairs of trie place and edits form
+the states of one automaton that is built as words need it.  Digits and masking
+signs between letters belong to the word, so ``id1ot`` is one edit away.
+
+Every different word of the corpus meets the automaton once, in Spark; only
+texts that hold a word which matched are read closely.  Each match is scored with the
+words around it: a term inside quotation marks counts less than the same term
+used directly.
 """
 
 from __future__ import annotations
@@ -16,17 +21,25 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from kirana.llm.bitmaps import is_marked, mark_values
+from kirana.llm.steps import written
+from kirana.llm.text_arrays import TextBlock, Words, find_words, hash_spans, text_blocks
+
 #: Labelled documents of each class that the lexicon is learned from, at most.
 TRAINING_ROWS = 4000
 #: Different neighbourhoods in toxic documents that make a word a term.
 LEAST_CONTEXTS = 4
 #: Toxic against other documents, at least, per term.
 LEAST_RATIO = 8.0
+#: The terms with most contexts are kept; word beginnings must begin several of them.
 MOST_TERMS = 4000
 STEM_LETTERS = (4, 5, 6, 7)
 LEAST_STEM_WORDS = 4
@@ -35,10 +48,12 @@ CONTEXT = 8
 QUOTED_SHARE = 0.35
 BIAS = 1.5
 TOXIC_FROM = 0.5
-#: Words without a match that a task remembers.
+#: Matches that a task remembers.
 REMEMBERED = 400_000
 
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = re.compile(r"[^\W\d_]+(?:[\d*@$#]{1,2}[^\W\d_]+)*")
+#: What parts two words for certain; the pieces between hold whole words.
+_APART = r"[^\pL\pN*@$#]+"
 _OPEN, _CLOSE = "\"“«„‘", "\"”»“’"
 
 
@@ -75,7 +90,8 @@ class FuzzyLexicon:
         self.numbers: dict[tuple[tuple[int, int], ...], int] = {}
         self.moves: list[dict[str, int]] = []
         self.start = self._number({0: 0})
-        self.harmless: set[str] = set()
+        self.known: set[str] = set()
+        self.matched: dict[str, tuple[str, int]] = {}
 
     def _number(self, places: dict[int, int]) -> int:
         """Add places reached by leaving out letters of a term, then number the state."""
@@ -109,17 +125,16 @@ class FuzzyLexicon:
         return number
 
     def find_all(self, words: set[str]) -> dict[str, tuple[str, int]]:
-        """Matches of the words that have one; the others are remembered for later texts."""
-        found = {}
-        for word in words - self.harmless:
+        """Matches of the words that have one; all are remembered for later texts."""
+        if len(self.known) > REMEMBERED:
+            self.known, self.matched = set(), {}
+        new = words - self.known
+        self.known |= new
+        for word in new:
             match = self.find(word)
             if match:
-                found[word] = match
-            else:
-                self.harmless.add(word)
-        if len(self.harmless) > REMEMBERED:
-            self.harmless.clear()
-        return found
+                self.matched[word] = match
+        return {w: self.matched[w] for w in words & self.matched.keys()}
 
     def find(self, word: str) -> tuple[str, int] | None:
         state, stem = self.start, None
@@ -151,35 +166,45 @@ class ToxicModel:
     weights: dict[tuple[str, int], float] = field(default_factory=dict)
 
 
-def _matches(text: str, lexicon: FuzzyLexicon) -> list[tuple[str, int, bool]]:
-    """(term, edits, quoted) of every matching word in the text."""
-    lowered = text.lower()
-    known = lexicon.find_all(set(_WORD.findall(lowered)))
+def _matches(lowered: str, lexicon: FuzzyLexicon) -> list[tuple[str, int, bool]]:
+    """(term, edits, quoted) of every matching word in the lower-case text."""
+    words = _WORD.findall(lowered)
+    known = lexicon.find_all(set(words))
     if not known:
         return []
     spans = [m.span() for m in _WORD.finditer(lowered)]
     out = []
-    for i, (a, b) in enumerate(spans):
-        match = known.get(lowered[a:b])
-        if match:
-            left = lowered[spans[max(0, i - CONTEXT)][0] : a]
-            right = lowered[b : spans[min(len(spans) - 1, i + CONTEXT)][1]]
-            # An odd number of marks before the term leaves a quotation open.
-            opened = sum(left.count(c) for c in set(_OPEN)) % 2 == 1
-            out.append((*match, opened and any(c in right for c in _CLOSE)))
+    for i in (i for i, w in enumerate(words) if w in known):
+        a, b = spans[i]
+        left = lowered[spans[max(0, i - CONTEXT)][0] : a]
+        right = lowered[b : spans[min(len(spans) - 1, i + CONTEXT)][1]]
+        # An odd number of marks before the term leaves a quotation open.
+        opened = sum(left.count(c) for c in set(_OPEN)) % 2 == 1
+        out.append((*known[words[i]], opened and any(c in right for c in _CLOSE)))
     return out
 
 
-def score_text(text: str, model: ToxicModel, lexicon: FuzzyLexicon) -> tuple[float, list[str]]:
-    """Score from 0 to 1 and the terms that made it."""
+def _pieces(lowered: pa.Array) -> Iterator[tuple[TextBlock, Words, np.ndarray]]:
+    """Blocks of the texts with their pieces between separators and the hash of each piece."""
+    for block in text_blocks(pc.replace_substring_regex(lowered, _APART, " ")):
+        words = find_words(block)
+        yield block, words, hash_spans(block.data, words.start, words.end).view(np.int64)
+
+
+def _score(matches: list[tuple[str, int, bool]], model: ToxicModel) -> tuple[float, list[str]]:
     best: dict[str, float] = {}
-    for term, edits, quoted in _matches(text, lexicon):
+    for term, edits, quoted in matches:
         weight = model.weights.get((term, edits), 0.0) * (QUOTED_SHARE if quoted else 1.0)
         if weight > 0:
             best[term] = max(weight, best.get(term, 0.0))
     return 1 / (1 + math.exp(BIAS - min(40.0, sum(best.values())))), sorted(best)
 
 
+def score_text(text: str, model: ToxicModel, lexicon: FuzzyLexicon) -> tuple[float, list[str]]:
+    """Score from 0 to 1 and the terms that made it."""
+    return _score(_matches(text.lower(), lexicon), model)
+
+
 def learn_terms(
     documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
 ) -> ToxicModel:
@@ -196,10 +221,10 @@ def learn_terms(
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                found = _WORD.findall(text.as_py().lower())
+            for toxic, text in zip(batch.column(0).to_pylist(), pc.utf8_lower(batch.column(1)).to_pylist(), strict=True):
+                found = _WORD.findall(text)
                 # A copy repeats the neighbours too, so it adds no context.
-                rows = {(w, f"{a} {b}") for a, w, b in zip(["", *found], found, [*found[1:], ""]) if len(w) > 3}
+                rows = {(w, f"{a} {b}") for a, w, b in zip(["", *found], found, [*found[1:], ""])}
                 rows |= {(w[:k] + "*", c) for w, c in rows for k in STEM_LETTERS if len(w) > k} if toxic else set()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([toxic] * len(rows), pa.bool_()), pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.string())],
@@ -222,8 +247,9 @@ def learn_terms(
         lexicon = FuzzyLexicon(terms)
         for batch in batches:
             rows = [
-                (toxic, term, edits) for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True)
-                for term, edits in {m[:2] for m in _matches(text.as_py(), lexicon)}
+                (toxic, term, edits)
+                for toxic, text in zip(batch.column(0).to_pylist(), pc.utf8_lower(batch.column(1)).to_pylist(), strict=True)
+                for term, edits in {m[:2] for m in _matches(text, lexicon)}
             ]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[i] for r in rows], k) for i, k in enumerate((pa.bool_(), pa.string(), pa.int32()))], ["toxic", "term", "edits"]
@@ -242,18 +268,55 @@ def learn_terms(
     return ToxicModel(terms, weights)
 
 
+def mark_toxic_words(texts: DataFrame, model: Broadcast) -> Broadcast:
+    """Bitmap of the pieces of ``texts`` (text) with a word that counts as toxic.
+
+    Each different piece is matched once.  Pieces are dealt by ranges of the
+    alphabet, so that a task builds only the part of the automaton that its
+    words share.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, words, hashes in _pieces(pc.utf8_lower(batch.column(0))):
+                first = np.unique(hashes, return_index=True)[1]
+                data = block.data.tobytes()
+                found = [data[a:b] for a, b in zip(words.start[first].tolist(), words.end[first].tolist(), strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()).cast(pa.string())], ["word"])
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon, weights = FuzzyLexicon(model.value.terms), model.value.weights
+        for batch in batches:
+            toxic = [any(weights.get(lexicon.find(w), 0) > 0 for w in _WORD.findall(p)) for p in batch.column(0).to_pylist()]
+            hashes = [h for _, _, h in _pieces(batch.column(0).filter(pa.array(toxic, pa.bool_())))]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.empty(0, np.int64), *hashes]))], ["hash"])
+
+    words = written(texts.mapInArrow(split, "word string").distinct())
+    return mark_values(written(words.repartitionByRange("word").mapInArrow(match, "hash long")))
+
+
 def score_toxicity(
     documents: DataFrame, model: ToxicModel, id_col: str = "doc_id", text_col: str = "text", extra: dict[str, Column] | None = None
 ) -> DataFrame:
-    """(doc_id, any ``extra`` columns, score, terms) for every row; null texts count as empty."""
+    """(doc_id, any ``extra`` columns, score, terms) for every row; null texts count as empty.
+
+    Repeated rows each get a row, and other columns may have any name.
+    """
     extra = extra or {}
     shared = documents.sparkSession.sparkContext.broadcast(model)
+    marked = mark_toxic_words(documents.select(F.col(text_col).cast("string").alias("text")), shared)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = FuzzyLexicon(shared.value.terms)
+        lexicon, clean = FuzzyLexicon(shared.value.terms), _score([], shared.value)
         for batch in batches:
             *columns, texts = batch.columns
-            found = [score_text(t.as_py() or "", shared.value, lexicon) for t in texts]
+            lowered = pc.utf8_lower(texts)
+            found, row = [clean] * len(texts), 0
+            for block, words, hashes in _pieces(lowered):
+                hits = np.flatnonzero(is_marked(marked.value, hashes))
+                for i in np.unique(np.searchsorted(words.of, hits, side="right") - 1).tolist():
+                    found[row + i] = _score(_matches(lowered[row + i].as_py(), lexicon), shared.value)
+                row += len(block)
             yield pa.RecordBatch.from_arrays(
                 [*columns, pa.array([f[0] for f in found], pa.float64()), pa.array([f[1] for f in found], pa.list_(pa.string()))],
                 [*batch.schema.names[:-1], "score", "terms"],
