@@ -122,6 +122,11 @@ def price_realization(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.price_realization(sales.cleaned, products.cleaned, profiling.product_price_changes(feeds(spark, data_dir).products))
 
 
+def stock_cover(spark: SparkSession, data_dir: str, as_of: str = "2024-12-31", days: int = 90) -> DataFrame:
+    """Stock left of each product's last count after later sales, and for how many days it lasts."""
+    return reports.stock_cover(feeds(spark, data_dir).products, _sales(spark, data_dir).cleaned, as_of, days)
+
+
 def split_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned sales split into orders with their total amount; the items are stored beside them."""
     return etl.write_split_orders(TableStore(spark, scratch_dir(spark, "split-orders")), _sales(spark, data_dir))
@@ -413,6 +418,12 @@ def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_revenue(t["fact_sales"], t["dim_product"])
 
 
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly revenue change per category by new and lost products, volume and price."""
+    t = _star(spark, data_dir)
+    return reports.revenue_change_drivers(t["fact_sales"], t["dim_product"])
+
+
 def ytd_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue with a year-to-date running total."""
     t = _star(spark, data_dir)

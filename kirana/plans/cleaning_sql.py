@@ -200,3 +200,21 @@ sums AS (
   FROM priced GROUP BY ALL)
 SELECT *, CASE WHEN list_value <> 0 THEN 1 - CAST(paid AS DOUBLE) / CAST(list_value AS DOUBLE) END AS discount_rate FROM sums
 """
+
+STOCK_COVER = f"""
+WITH {customers_cte()}, {products_cte()}, {SALES_CTE},
+counted AS (
+  SELECT {trim('product_id')} AS product_id, CAST(trunc({dec('stock_quantity')}) AS BIGINT) AS stock, {landing('file_name')} AS counted_on
+  FROM product_feed WHERE NOT {blank('product_id')} AND {dec('stock_quantity')} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY {trim('product_id')} ORDER BY file_name DESC, line_no DESC) = 1),
+sold AS (
+  SELECT c.product_id, c.counted_on, c.stock,
+         CAST(coalesce(sum(s.quantity) FILTER (WHERE s.transaction_date > c.counted_on), 0) AS DECIMAL(28,4)) AS sold_since,
+         CAST(coalesce(sum(s.quantity) FILTER (WHERE s.transaction_date > DATE '2024-12-31' - 90), 0) AS DOUBLE) / 90 AS daily_sales
+  FROM counted c LEFT JOIN clean_sales s
+    ON s.product_id = c.product_id AND s.transaction_date <= DATE '2024-12-31' AND coalesce(lower(s.status), '') <> 'cancelled'
+  GROUP BY ALL)
+SELECT product_id, counted_on, stock, sold_since, CAST(stock - sold_since AS DECIMAL(28,4)) AS stock_left, daily_sales,
+       CASE WHEN daily_sales <= 0 THEN NULL WHEN stock < sold_since THEN 0 ELSE CAST(stock - sold_since AS DOUBLE) / daily_sales END AS days_left
+FROM sold
+"""

@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kirana.functions.columns import full_name_strict, landing_date, month_name, price_band, year_range
+from kirana.functions.columns import (
+    full_name_strict, is_blank, landing_date, month_name, plain_decimal, price_band, trim_ws, truncate_to_long, year_range,
+)
 from kirana.operators.fill import running_total
 from kirana.operators.sequence import latest_value
 
@@ -374,3 +376,93 @@ def price_realization(sales: DataFrame, products: DataFrame, price_changes: Data
     )
     paid, value = F.col("paid").cast("double"), F.col("list_value").cast("double")
     return months.withColumn("discount_rate", F.when(F.col("list_value") != 0, 1 - paid / value))
+
+
+def revenue_change_drivers(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Why each category's revenue changed against the year before.
+
+    Products without sales the year before are new, those without sales in the
+    year are lost.  For the others the change in quantity at last year's price
+    is the volume effect and the rest the price effect; a product whose earlier
+    quantities sum to 0 has no such price, so its whole change is volume.
+    Facts are summed per product and year before anything is joined.
+    """
+    yearly = fact.groupBy("product_id", F.year("date_id").alias("year")).agg(
+        F.sum("amount").alias("revenue"), F.sum("quantity").alias("quantity")
+    )
+    span = yearly.agg(F.min("year").alias("first"), F.max("year").alias("last"))
+
+    def side(shift: int) -> DataFrame:
+        """Each product's year as the current one (0) or as the one before (1)."""
+        now, before = F.lit(shift == 0), F.lit(shift == 1)
+        return yearly.select(
+            "product_id", (F.col("year") + shift).alias("year"), now.alias("now"), before.alias("before"),
+            *(F.when(now, F.col(c)).alias(c) for c in ("revenue", "quantity")),
+            *(F.when(before, F.col(c)).alias(f"previous_{c}") for c in ("revenue", "quantity")),
+        )
+
+    sums = ("revenue", "quantity", "previous_revenue", "previous_quantity")
+    products = (
+        side(0).unionByName(side(1))
+        .where((F.col("year") > span.select("first").scalar()) & (F.col("year") <= span.select("last").scalar()))
+        .groupBy("product_id", "year")
+        .agg(F.max("now").alias("now"), F.max("before").alias("before"), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums))
+    )
+    change = (F.col("revenue") - F.col("previous_revenue")).cast("double")
+    per_unit = F.col("previous_revenue").cast("double") / F.nullif(F.col("previous_quantity").cast("double"), F.lit(0.0))
+    volume = F.coalesce((F.col("quantity") - F.col("previous_quantity")).cast("double") * per_unit, change)
+    both = F.col("now") & F.col("before")
+
+    def total(value, kind: str = "decimal(22,2)"):
+        return F.coalesce(F.sum(value), F.lit(0)).cast(kind)
+
+    return (
+        products.join(dim_product.select("product_id", "category"), "product_id", "left")
+        .groupBy("year", "category")
+        .agg(
+            total(F.col("previous_revenue")).alias("previous_revenue"),
+            total(F.when(~F.col("before"), F.col("revenue"))).alias("new_products"),
+            total(F.when(~F.col("now"), F.col("previous_revenue"))).alias("lost_products"),
+            total(F.when(both, volume), "double").alias("volume_effect"),
+            total(F.when(both, change - volume), "double").alias("price_effect"),
+            total(F.col("revenue")).alias("revenue"),
+        )
+    )
+
+
+def stock_cover(product_feed: DataFrame, sales: DataFrame, as_of: str = "2024-12-31", days: int = 90) -> DataFrame:
+    """What later sales left of each product's last counted stock, and for how many days it lasts.
+
+    The last count is the last feed line with a readable stock number.
+    Cancelled sales do not count.  ``daily_sales`` is the mean over the ``days``
+    that end with ``as_of``; without sales in that time the stock has no end,
+    so ``days_left`` is null.  Sales are summed per product and day before the
+    join, so a product with very many sales adds one row per day.
+    """
+    until = F.lit(as_of).cast("date")
+    counted = (
+        product_feed.where(~is_blank("product_id"))
+        .select(
+            trim_ws("product_id").alias("product_id"), truncate_to_long(plain_decimal("stock_quantity")).alias("stock"),
+            landing_date("file_name").alias("counted_on"), F.struct("file_name", "line_no").alias("position"),
+        )
+        .where("stock is not null").groupBy("product_id")
+        .agg(F.max_by(F.struct("stock", "counted_on"), "position").alias("last")).select("product_id", "last.*")
+    )
+    daily = (
+        sales.where((F.coalesce(F.lower("status"), F.lit("")) != "cancelled") & (F.col("transaction_date") <= until))
+        .groupBy("product_id", "transaction_date").agg(F.sum("quantity").alias("quantity"))
+    )
+    recent = F.col("transaction_date") > F.date_sub(until, days)
+
+    def sold(when):
+        return F.coalesce(F.sum(F.when(when, F.col("quantity"))), F.lit(0)).cast("decimal(28,4)")
+
+    left, pace = F.col("stock_left"), F.col("daily_sales")
+    return (
+        counted.join(daily, "product_id", "left").groupBy("product_id", "counted_on", "stock")
+        .agg(sold(F.col("transaction_date") > F.col("counted_on")).alias("sold_since"), (sold(recent).cast("double") / days).alias("daily_sales"))
+        .withColumn("stock_left", (F.col("stock") - F.col("sold_since")).cast("decimal(28,4)"))
+        .withColumn("days_left", F.when(pace > 0, F.greatest(left.cast("double"), F.lit(0.0)) / pace))
+        .select("product_id", "counted_on", "stock", "sold_since", "stock_left", "daily_sales", "days_left")
+    )

@@ -232,3 +232,23 @@ SELECT CAST(month AS DATE) AS month, CAST(coalesce(sum(r.amount), 0) AS DECIMAL(
        count_if(r.amount <> c.amount) AS changed_sales
 FROM reported r FULL JOIN current c USING (month, sale_id) GROUP BY month
 """
+
+REVENUE_CHANGE_DRIVERS = f"""
+WITH {STAR_CTE},
+y AS (SELECT product_id, year(date_id) AS year, sum(amount) AS rev, sum(quantity) AS qty FROM fact_sales GROUP BY ALL),
+pairs AS (
+  SELECT coalesce(n.product_id, b.product_id) AS product_id, coalesce(n.year, b.year + 1) AS year,
+         n.rev, b.rev AS old_rev, CAST(n.qty AS DOUBLE) AS qty, CAST(b.qty AS DOUBLE) AS old_qty
+  FROM y n FULL JOIN y b ON b.product_id = n.product_id AND b.year = n.year - 1),
+effects AS (
+  SELECT p.*, d.category, CAST(rev - old_rev AS DOUBLE) AS change,
+         CASE WHEN old_qty = 0 THEN CAST(rev - old_rev AS DOUBLE) ELSE (qty - old_qty) * CAST(old_rev AS DOUBLE) / old_qty END AS volume
+  FROM pairs p LEFT JOIN dim_product d ON d.product_id = p.product_id
+  WHERE p.year > (SELECT min(year) FROM y) AND p.year <= (SELECT max(year) FROM y))
+SELECT year, category, CAST(coalesce(sum(old_rev), 0) AS DECIMAL(22,2)) AS previous_revenue,
+       CAST(coalesce(sum(rev) FILTER (WHERE old_rev IS NULL), 0) AS DECIMAL(22,2)) AS new_products,
+       CAST(coalesce(sum(old_rev) FILTER (WHERE rev IS NULL), 0) AS DECIMAL(22,2)) AS lost_products,
+       coalesce(sum(volume), 0) AS volume_effect, coalesce(sum(change - volume), 0) AS price_effect,
+       CAST(coalesce(sum(rev), 0) AS DECIMAL(22,2)) AS revenue
+FROM effects GROUP BY year, category
+"""

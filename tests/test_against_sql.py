@@ -16,6 +16,7 @@ CASES = {
     "recovered_sales": cleaning_sql.RECOVERED_SALES,
     "load_multi_line_orders": cleaning_sql.MULTI_LINE_ORDERS,
     "price_realization": cleaning_sql.PRICE_REALIZATION,
+    "stock_cover": cleaning_sql.STOCK_COVER,
     "customer_history": warehouse_sql.CUSTOMER_HISTORY,
     "revenue_restatements": warehouse_sql.REVENUE_RESTATEMENTS,
     "run_etl": etl_sql.RUN_ETL,
@@ -36,6 +37,7 @@ CASES = {
     "sales_kpis": warehouse_sql.SALES_KPIS,
     "top_customers": warehouse_sql.TOP_CUSTOMERS,
     "category_revenue": warehouse_sql.CATEGORY_REVENUE,
+    "revenue_change_drivers": warehouse_sql.REVENUE_CHANGE_DRIVERS,
     "ytd_revenue": warehouse_sql.YTD_REVENUE,
     "price_band_revenue": warehouse_sql.PRICE_BAND_REVENUE,
     "daily_revenue": warehouse_sql.DAILY_REVENUE,
@@ -72,6 +74,7 @@ TIE_SENSITIVE = {
     "warehouse_refresh", "sales_kpis", "category_revenue", "ytd_revenue", "price_band_revenue", "daily_revenue",
     "rolling_revenue_7d", "quarterly_category_revenue", "top_products_per_category", "rfm_measures",
     "cohort_retention", "co_purchased_pairs", "top_customers", "orphan_facts", "quarantined_sales", "revenue_restatements",
+    "revenue_change_drivers",
 }
 
 _CON = {}
