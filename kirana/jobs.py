@@ -357,6 +357,11 @@ def warehouse_incremental(spark: SparkSession, data_dir: str, cutoff: str = "202
     return warehouse.warehouse_incremental(store, staging(spark, data_dir), cutoff)["dim_customer"]
 
 
+def warehouse_changes(spark: SparkSession, data_dir: str, cutoff: str = "2024-01-01 00:00:00") -> DataFrame:
+    """What the later extracts insert, update and remove in the star schema."""
+    return warehouse.warehouse_changes(staging(spark, data_dir), cutoff)
+
+
 def declared_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star created from its declared columns and loaded; one row per column with how far it is filled."""
     return warehouse.declared_star_tables(TableStore(spark, scratch_dir(spark, "declared-star")), staging(spark, data_dir))

@@ -408,3 +408,41 @@ def orphan_facts(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFram
     return j.select("sale_id", "customer_id", "product_id", missing.alias("missing"), "amount").where(
         F.col("missing").isNotNull()
     )
+
+
+def _differences(table: str, key: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of ``table`` (one per ``key``) that are on one side only or differ."""
+    values = [c for c in before.columns if c != key]
+    sides = [df.select(key, F.struct(*values).alias(name)) for df, name in ((before, "before"), (after, "after"))]
+    differing = F.array_compact(F.array(*(
+        F.when(~F.col(f"before.{c}").eqNullSafe(F.col(f"after.{c}")), F.lit(c)) for c in values
+    )))
+    change = F.when(F.col("before").isNull(), "inserted").when(F.col("after").isNull(), "removed").otherwise("updated")
+    rows = sides[0].join(sides[1], key, "full").select(
+        F.lit(table).alias("table_name"), F.col(key).cast("string").alias("business_key"), change.alias("change"),
+        differing.alias("changed_columns"),
+    )
+    return rows.where("change <> 'updated' or size(changed_columns) > 0").withColumn(
+        "changed_columns", F.when(F.col("change") == "updated", F.col("changed_columns"))
+    )
+
+
+def warehouse_changes(staging: Staging, cutoff: str = "2024-01-01 00:00:00") -> DataFrame:
+    """What the extracts from ``cutoff`` on insert, update and remove in the star.
+
+    Only keys with a row in the later extracts are built and compared, so the
+    joins stay as small as the change.  Surrogate keys are not compared.
+    """
+    early, late = split_staging(staging, cutoff)
+
+    def touched(name: str, key: str) -> tuple[DataFrame, DataFrame]:
+        keys = getattr(late, name).select(key).distinct()
+        return tuple(getattr(s, name).join(keys, key, "left_semi") for s in (early, staging))
+
+    customers, products, sales = touched("customers", "customer_id"), touched("products", "product_id"), touched("sales", "sale_id")
+    return union_all([
+        _differences("dim_customer", "customer_id", *map(customer_rows, customers)),
+        _differences("dim_product", "product_id", *map(product_rows, products)),
+        _differences("dim_date", "date_id", date_rows(early.sales), date_rows(staging.sales)),
+        _differences("fact_sales", "sale_id", *(fact_rows(s)[0] for s in sales)),
+    ])

@@ -252,3 +252,32 @@ SELECT year, category, CAST(coalesce(sum(old_rev), 0) AS DECIMAL(22,2)) AS previ
        CAST(coalesce(sum(rev), 0) AS DECIMAL(22,2)) AS revenue
 FROM effects GROUP BY year, category
 """
+
+
+def _star_values(where: str) -> str:
+    """Business keys and values of all star rows built from the extracts that pass ``where``."""
+    staged = ", ".join(f"{t} AS (SELECT * FROM main.{t} WHERE {where})" for t in ("customers_clean", "products_clean", "sales_clean"))
+    tables = {
+        "dim_customer": ("customer_id", "full_name", "email", "phone", "city"),
+        "dim_product": ("product_id", "name", "category", "price", "currency", "active"),
+        "dim_date": ("date_id", "day", "month", "year", "quarter", "month_name"),
+        "fact_sales": ("sale_id", "customer_id", "product_id", "date_id", "quantity", "amount"),
+    }
+    rows = " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, CAST({key} AS VARCHAR) AS business_key, {list(columns)} AS names,"
+        f" [{', '.join(f'CAST({c} AS VARCHAR)' for c in columns)}] AS vals FROM {t}"
+        for t, (key, *columns) in tables.items()
+    )
+    return f"(WITH {staged}, {STAR_CTE} {rows})"
+
+
+WAREHOUSE_CHANGES = f"""
+WITH compared AS (
+  SELECT table_name, business_key, b.vals AS old, a.vals AS new,
+         list_filter(a.names, lambda n, i: a.vals[i] IS DISTINCT FROM b.vals[i]) AS differing
+  FROM {_star_values("extracted_at < TIMESTAMP '2024-01-01'")} b
+  FULL JOIN {_star_values("true")} a USING (table_name, business_key))
+SELECT table_name, business_key, CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'removed' ELSE 'updated' END AS change,
+       CASE WHEN old IS NOT NULL AND new IS NOT NULL THEN differing END AS changed_columns
+FROM compared WHERE old IS NULL OR new IS NULL OR len(differing) > 0
+"""

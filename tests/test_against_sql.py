@@ -17,6 +17,7 @@ CASES = {
     "load_multi_line_orders": cleaning_sql.MULTI_LINE_ORDERS,
     "price_realization": cleaning_sql.PRICE_REALIZATION,
     "stock_cover": cleaning_sql.STOCK_COVER,
+    "warehouse_changes": warehouse_sql.WAREHOUSE_CHANGES,
     "customer_history": warehouse_sql.CUSTOMER_HISTORY,
     "revenue_restatements": warehouse_sql.REVENUE_RESTATEMENTS,
     "run_etl": etl_sql.RUN_ETL,
@@ -74,7 +75,7 @@ TIE_SENSITIVE = {
     "warehouse_refresh", "sales_kpis", "category_revenue", "ytd_revenue", "price_band_revenue", "daily_revenue",
     "rolling_revenue_7d", "quarterly_category_revenue", "top_products_per_category", "rfm_measures",
     "cohort_retention", "co_purchased_pairs", "top_customers", "orphan_facts", "quarantined_sales", "revenue_restatements",
-    "revenue_change_drivers",
+    "revenue_change_drivers", "warehouse_changes",
 }
 
 _CON = {}
