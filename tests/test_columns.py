@@ -87,3 +87,19 @@ def test_year_range_reaches_parquet_scan(spark, tmp_path):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "GreaterThanOrEqual(d,2024-01-01)" in plan
     assert df.count() == 1
+
+
+def test_dates_are_only_parsed_in_formats_of_their_shape(spark):
+    texts = ["2024-5-3", "05/03/2024", "21/10/2023", "10-21-2023", "21-10-2023", "2024/5/3", "2024-5-3 1:2:3", "3 May 2024",
+             "\u00a0+12024-05-03\n", "0001-05-2024", "31/04/2024", "5/3/24", "yesterday", "3 May\n2024", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    every = F.coalesce(*[F.try_to_date(C.trim_ws("t"), f) for f in C.DATE_FORMATS])
+    guarded = C.standard_date("t")
+    assert rows.where(~every.eqNullSafe(guarded)).count() == 0
+    assert str(guarded).count("rlike(") == len(C.DATE_FORMATS)
+
+
+def test_trim_removes_every_kind_of_white_space(spark):
+    white = [chr(c) for c in range(0x3001) if chr(c).isspace() and not 0x1C <= c <= 0x1F]
+    rows = spark.createDataFrame([(w + "a" + w + "b" + w, "a" + w + "b") for w in white], "raw string, trimmed string")
+    assert rows.where(C.trim_ws("raw") != F.col("trimmed")).count() == 0
