@@ -4,6 +4,9 @@ import pytest
 
 from compare import data_dir
 from kirana import jobs
+from kirana.session import scratch_dir
+from kirana.sources.feeds import SALES_COLUMNS, feed_schema
+from kirana.streaming.sales import SalesStream
 
 
 def executed(df) -> str:
@@ -11,6 +14,21 @@ def executed(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def plans_of(spark, job) -> list[str]:
+    """The physical plans of everything that ``job`` runs."""
+    bus = spark.sparkContext._jsc.sc().listenerBus()
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def runs():
+        bus.waitUntilEmpty()
+        found = store.executionsList()
+        return {found.apply(i).executionId(): found.apply(i) for i in range(found.size())}
+
+    before = runs()
+    job()
+    return [run.physicalPlanDescription() for k, run in runs().items() if k not in before]
+
+
 @pytest.fixture(scope="module")
 def folder():
     return data_dir("sf0.001")
@@ -32,8 +50,21 @@ def test_top_k_is_limited_before_the_shuffle(spark, folder, name):
 
 
 def test_first_row_per_key_aggregates_partially(spark, folder):
-    plan = executed(jobs.clean_sales(spark, folder))
-    assert "partial_min_by" in plan
+    # The job writes its tables, so the aggregation is in the plans of the writes.
+    plans = plans_of(spark, lambda: jobs.clean_sales(spark, folder))
+    assert any("partial_min_by" in plan and "transaction_id" in plan for plan in plans)
+
+
+def test_sales_batches_broadcast_no_ids(spark):
+    # Made-up rows: the second batch meets the history of the first.
+    ids = spark.createDataFrame([("C1", "P1")], "customer_id string, product_id string")
+    rows = [[(f"T{k}", "C1", "P1", "1", "10", "2024-01-05", "Completed", f"s_2024010{day}_000.csv", k) for k in range(2, 5)] for day in (5, 6)]
+    first, second = (spark.createDataFrame(r, feed_schema(SALES_COLUMNS)) for r in rows)
+    stream = SalesStream(spark, "unused", scratch_dir(spark, "stream-plans"), ids, ids)
+    stream.process(first, 0)
+    plans = plans_of(spark, lambda: stream.process(second, 1))
+    assert any("_seen" in plan for plan in plans)
+    assert not any("BroadcastExchange" in plan for plan in plans)
 
 
 def test_year_filter_reaches_scan(spark, folder):
