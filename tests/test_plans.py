@@ -4,8 +4,10 @@ import pytest
 
 from compare import data_dir
 from kirana import jobs
+from kirana.plans import etl
 from kirana.session import scratch_dir
 from kirana.sources.feeds import SALES_COLUMNS, feed_schema
+from kirana.sources.store import TableStore
 from kirana.streaming.sales import SalesStream
 
 
@@ -77,3 +79,11 @@ def test_feed_scan_prunes_columns(spark, folder):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     columns = scan.split("[", 1)[1].split("]", 1)[0]
     assert "status" not in columns and "transaction_id" not in columns and "transaction_date" in columns
+
+
+def test_first_load_numbers_orders_and_items_without_joining_them(spark, folder):
+    store = TableStore(spark, scratch_dir(spark, "load-plans"))
+    plans = plans_of(spark, lambda: etl.run_etl(spark, jobs.feeds(spark, folder), store))
+    keys = [line for plan in plans for line in plan.splitlines() if "keys [" in line and ("Left" in line or "Right" in line)]
+    assert any("customer_id" in line for line in keys)
+    assert not any("transaction_id" in line for line in keys)
