@@ -1,5 +1,7 @@
 """Physical plan properties that matter at scale."""
 
+import re
+
 import pytest
 
 from compare import data_dir
@@ -87,3 +89,10 @@ def test_first_load_numbers_orders_and_items_without_joining_them(spark, folder)
     keys = [line for plan in plans for line in plan.splitlines() if "keys [" in line and ("Left" in line or "Right" in line)]
     assert any("customer_id" in line for line in keys)
     assert not any("transaction_id" in line for line in keys)
+
+
+@pytest.mark.parametrize("name", ["load_multi_line_orders"])
+def test_cleaned_sales_are_kept_between_the_tables_made_from_them(spark, folder, name):
+    jobs.etl_store(spark, folder)
+    plans = plans_of(spark, lambda: getattr(jobs, name)(spark, folder))
+    assert any(re.search(r"InMemoryTableScan\nOutput \[\d+\]: \[[^\]]*subtotal#", plan) for plan in plans)
