@@ -91,7 +91,7 @@ def test_first_load_numbers_orders_and_items_without_joining_them(spark, folder)
     assert not any("transaction_id" in line for line in keys)
 
 
-@pytest.mark.parametrize("name", ["load_multi_line_orders"])
+@pytest.mark.parametrize("name", ["warehouse_from_feeds", "load_multi_line_orders"])
 def test_cleaned_sales_are_kept_between_the_tables_made_from_them(spark, folder, name):
     jobs.etl_store(spark, folder)
     plans = plans_of(spark, lambda: getattr(jobs, name)(spark, folder))
